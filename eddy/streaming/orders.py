@@ -18,9 +18,16 @@ from pyspark.sql import functions as F
 from eddy.operators import orders
 from eddy.operators.topics import RECORD_KEY
 from eddy.sources.topic import read_topic_replay
-from eddy.streaming.runner import EndOfInput, run_until_done, watermarked, write_append_table
+from eddy.streaming.runner import (
+    EndOfInput,
+    run_until_done,
+    watermark_delay,
+    watermarked,
+    write_append_table,
+)
 
-WATERMARK_DELAY = "3500 milliseconds"
+# Event times may trail the greatest one seen by up to 3.5 s.
+WATERMARK_DELAY_MS = 3500
 
 WINDOW_JOBS = {
     "tumble": orders.tumble_totals,
@@ -30,12 +37,13 @@ WINDOW_JOBS = {
 
 
 def order_stream(records: DataFrame, end: EndOfInput | None = None,
-                 delay: str = WATERMARK_DELAY) -> DataFrame:
+                 delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """Valid orders of a topic stream with an event-time watermark, each
     record once."""
     parsed = orders.orders_of(records, dedupe=False).select(
         *RECORD_KEY, "user_id", "product", "amount", "event_time")
-    return watermarked(parsed, end, "event_time", delay).dropDuplicatesWithinWatermark(list(RECORD_KEY))
+    return (watermarked(parsed, end, "event_time", watermark_delay(delay_ms))
+            .dropDuplicatesWithinWatermark(list(RECORD_KEY)))
 
 
 def window_totals_stream(records: DataFrame, kind: str, end: EndOfInput | None = None) -> DataFrame:

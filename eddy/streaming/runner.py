@@ -46,23 +46,28 @@ def run_until_done(writer: DataStreamWriter, timeout_s: float | None = None) ->
 class EndOfInput:
     """Control stream that tells an event-time job its input has ended.
 
-    ``time_col`` is the event-time column of the job's parsed rows. Use
-    ``attach`` on the parsed stream *before* ``withWatermark`` and ``drop``
-    right after it.
+    ``time_col`` is the event-time column of the job's rows. Use ``attach``
+    on the stream *before* ``withWatermark`` and ``drop`` right after it.
+
+    Catalyst may push filters that do not mention the event time below the
+    watermark operator, where they also see the control record. ``fill``
+    gives the record inert values that pass such filters (for example an
+    empty line for a filter on tokens); all other columns are null.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, time_col: str = "event_time"):
+    def __init__(self, spark: SparkSession, folder: str, time_col: str = "event_time",
+                 fill: dict[str, str] | None = None):
         self.spark = spark
         self.folder = folder
         self.time_col = time_col
+        self.fill = dict(fill or {})
+        self.schema = ", ".join([f"{time_col} TIMESTAMP"] + [f"{c} STRING" for c in self.fill])
         # An empty write creates the folder on any file system.
-        spark.createDataFrame([], f"{time_col} TIMESTAMP").write.mode("append").json(folder)
+        spark.createDataFrame([], self.schema).write.mode("append").json(folder)
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Union the control stream into ``rows`` (same columns, nulls apart
-        from the event time)."""
-        schema = f"{self.time_col} TIMESTAMP"
-        control = self.spark.readStream.schema(schema).json(self.folder)
+        """Union the control stream into ``rows`` (missing columns null)."""
+        control = self.spark.readStream.schema(self.schema).json(self.folder)
         return rows.unionByName(control, allowMissingColumns=True)
 
     def drop(self, rows: DataFrame) -> DataFrame:
@@ -71,10 +76,20 @@ class EndOfInput:
 
     def signal(self) -> None:
         """Write the end-of-input record; the next run flushes every window."""
-        marker = self.spark.createDataFrame([(END_OF_INPUT_TIME,)], f"{self.time_col} TIMESTAMP")
+        marker = self.spark.createDataFrame([(END_OF_INPUT_TIME, *self.fill.values())], self.schema)
         marker.write.mode("append").json(self.folder)
 
 
+def watermark_delay(delay_ms: int) -> str:
+    """Spark delay for a job watermark of "greatest event time minus
+    ``delay_ms``" under which a row exactly ``delay_ms`` behind still counts.
+
+    Spark treats a row as late when its event time is *at or below* the
+    watermark, so the delay gets one extra millisecond (event times have
+    millisecond precision); windows then close one millisecond later."""
+    return f"{delay_ms + 1} milliseconds"
+
+
 def watermarked(rows: DataFrame, end: EndOfInput | None, time_col: str, delay: str) -> DataFrame:
     """``withWatermark`` with the optional end-of-input control around it."""
     if end is None:

@@ -35,7 +35,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from eddy.operators import vehicles
 from eddy.operators.topics import RECORD_KEY
 from eddy.sources.topic import VEHICLE_TOPIC_SCHEMA, read_topic_replay
-from eddy.streaming.runner import EndOfInput, run_until_done, watermarked, write_append_table
+from eddy.streaming.runner import (
+    EndOfInput,
+    run_until_done,
+    watermark_delay,
+    watermarked,
+    write_append_table,
+)
 
 DELAY_MS = 3500
 LATENESS_MS = 5000
@@ -58,7 +64,7 @@ def _ms(s: pd.Series) -> pd.Series:
 def vehicle_stream(records: DataFrame, end: EndOfInput | None, delay_ms: int) -> DataFrame:
     """Valid vehicle rows of a topic stream with a watermark, each record once."""
     parsed = vehicles.vehicles_of(records, dedupe=False)
-    return (watermarked(parsed, end, "event_time", f"{delay_ms} milliseconds")
+    return (watermarked(parsed, end, "event_time", watermark_delay(delay_ms))
             .dropDuplicatesWithinWatermark(list(RECORD_KEY)))
 
 
@@ -75,8 +81,9 @@ def make_lateness_function(delay_ms: int = DELAY_MS, lateness_ms: int = LATENESS
 
     def job_watermark(state: GroupState) -> int | None:
         wm = state.getCurrentWatermarkMs()
-        # Spark starts at 0 before any watermark exists.
-        return None if wm is None or wm <= 0 else wm + offset
+        # Spark starts at 0 before any watermark exists; its delay carries one
+        # extra millisecond (see ``watermark_delay``).
+        return None if wm is None or wm <= 0 else wm + offset + 1
 
     def emit(key, st: dict) -> pd.DataFrame:
         kind = key[0]
@@ -100,7 +107,7 @@ def make_lateness_function(delay_ms: int = DELAY_MS, lateness_ms: int = LATENESS
         target = last + lateness_ms if st["fired"] else last
         # The job watermark passes `target` once Spark's exceeds target - offset
         # (plus one before firing, which happens at equality).
-        timeout = target - offset - (0 if st["fired"] else 1)
+        timeout = target - offset - 1 - (0 if st["fired"] else 1)
         spark_wm = state.getCurrentWatermarkMs()
         if timeout < max(spark_wm or 0, 0):
             return False
@@ -127,7 +134,10 @@ def make_lateness_function(delay_ms: int = DELAY_MS, lateness_ms: int = LATENESS
         end_ms = int(_ms(rows["window_end"]).iloc[0])
         last = end_ms - 1
         if w is not None and w > last + lateness_ms:
-            # Past its lateness: rows for this window are dropped.
+            # Past its lateness: rows for this window are dropped (and any
+            # state left for it goes, since a call clears its timeout).
+            if state.exists:
+                state.remove()
             return
         rows = rows.assign(ts=_ms(rows["kafka_ts"]), t=_ms(rows["event_time"]))
         rows = rows.sort_values(["ts", "kafka_partition", "kafka_offset"], kind="stable")

@@ -30,6 +30,7 @@ from eddy.streaming.runner import (
     overwrite_batch,
     per_batch,
     run_until_done,
+    watermark_delay,
     watermarked,
     write_append_table,
 )
@@ -96,13 +97,13 @@ def changes_to_messages(changes: DataFrame, batch_id: int) -> DataFrame:
 
 def sliding_totals_stream(lines: DataFrame, end: EndOfInput | None = None) -> DataFrame:
     """Unkeyed sliding-window token totals labelled with the first word."""
-    timed = watermarked(lines, end, "arrival", "0 seconds")
+    timed = watermarked(lines, end, "arrival", watermark_delay(0))
     return words.sliding_word_totals(timed, "arrival", SLIDE_SIZE, SLIDE_STEP)
 
 
 def sliding_counts_stream(lines: DataFrame, end: EndOfInput | None = None) -> DataFrame:
     """Per-word sliding-window counts."""
-    timed = watermarked(lines, end, "arrival", "0 seconds")
+    timed = watermarked(lines, end, "arrival", watermark_delay(0))
     return words.sliding_word_counts(timed, "arrival", SLIDE_SIZE, SLIDE_STEP)
 
 
@@ -144,7 +145,8 @@ def retract_sink_job(spark: SparkSession, source: str, work: str) -> DataFrame:
 
 
 def _windowed(spark: SparkSession, build, source: str, work: str, name: str) -> DataFrame:
-    end = EndOfInput(spark, os.path.join(work, "control"), "arrival")
+    # The control record is an empty line, so token filters let it through.
+    end = EndOfInput(spark, os.path.join(work, "control"), "arrival", fill={"value": ""})
     out, ckpt = _paths(work)
     for signal in (False, True):
         if signal:
