@@ -14,15 +14,23 @@ from pyspark.sql import functions as F
 RECORD_KEY = ("topic", "kafka_partition", "kafka_offset")
 
 
-def distinct_records(records: DataFrame, key: tuple[str, ...] = RECORD_KEY) -> DataFrame:
+def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record identity.
 
-    Runs as a partial aggregation on the key (copies within an input
-    partition collapse before the shuffle) followed by one hash shuffle on the
-    key. Offsets spread evenly over the shuffle, so a hot user or product
-    does not skew this step. Drop wide columns before calling it.
+    Copies of a record are equal in every column (the topic tables promise
+    it, and parsing is deterministic), so ``distinct`` over the remaining
+    columns keeps exactly one row per identity. It plans as a hash
+    aggregation with the columns as grouping keys: copies within an input
+    partition collapse before the shuffle, and the shuffle spreads by the
+    whole row, so a hot user or product does not skew it. (Keeping "first"
+    values per key instead would need a sort-based aggregation as soon as a
+    string column is carried.) Drop wide columns before calling it; the key
+    columns must be among the columns.
     """
-    return records.dropDuplicates(list(key))
+    missing = [c for c in RECORD_KEY if c not in records.columns]
+    if missing:
+        raise ValueError(f"record identity columns missing: {missing}")
+    return records.distinct()
 
 
 def compute_once(df: DataFrame, keep: tuple[str, ...] | list[str], pieces: list[Column]) -> DataFrame:
