@@ -6,9 +6,11 @@ time, the checkpoint folder) is checked or set at run time here.
 
 from __future__ import annotations
 
+import importlib
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,3 +66,30 @@ def work_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
     """
     run = run or uuid.uuid4().hex[:12]
     return os.path.join(checkpoint_root(spark), "eddy", job, run)
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package: str = "eddy") -> None:
+    """Make ``package`` importable in the Python workers of this session.
+
+    Functions that run in workers (pandas state functions, per-partition
+    writers) are pickled by reference to their module, so the executors need
+    the package. It is zipped from where the driver imports it and added with
+    ``addPyFile``, which copies it to every executor, once per session."""
+    mod = importlib.import_module(package)
+    pkg_dir = list(mod.__path__)[0]
+    key = (id(spark.sparkContext._jsc), pkg_dir)
+    if key in _SHIPPED:
+        return
+    parent = os.path.dirname(pkg_dir)
+    target = os.path.join(tempfile.mkdtemp(prefix="eddy-pyfiles-"), f"{package}-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, parent))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(key)

@@ -18,8 +18,11 @@ Two forms of the 3-second vehicle window job:
     get the job's watermark, and schedules event-time timeouts for the firing
     and the clean-up thresholds.
 
-State is a fixed-size tuple per (kind, window), so it stays bounded by the
-windows within their lateness period, whatever the rate of rows.
+State is kept per (kind, group of 200 consecutive windows): an array of the
+group's open windows, each a fixed-size record, so it stays bounded by the windows
+within their lateness period whatever the rate of rows, and one function call
+serves all windows of the group. The rows of a call arrive as Arrow chunks and
+are folded into per-window partials chunk by chunk.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +38,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eddy.operators import vehicles
 from eddy.operators.topics import RECORD_KEY
+from eddy.session import ship_package
 from eddy.sources.topic import VEHICLE_TOPIC_SCHEMA, read_topic_replay
 from eddy.streaming.runner import (
     EndOfInput,
@@ -46,19 +51,23 @@ from eddy.streaming.runner import (
 DELAY_MS = 3500
 LATENESS_MS = 5000
 WINDOW_MS = 3000
+# Windows are kept in state groups of one kind and this many consecutive
+# windows (ten minutes for 3 s windows): one state call serves all of them.
+GROUP_WINDOWS = 200
 
 OUTPUT_SCHEMA = ("car_kind STRING, window_start TIMESTAMP, window_end TIMESTAMP, n_rows BIGINT, "
                  "first_time TIMESTAMP, last_time TIMESTAMP, car_sum BIGINT, revision INT")
-STATE_SCHEMA = ("window_end_ms LONG, n_rows LONG, car_sum LONG, "
-                "first_ts LONG, first_part INT, first_off LONG, first_time LONG, "
-                "last_ts LONG, last_part INT, last_off LONG, last_time LONG, "
-                "fired BOOLEAN, revision INT")
-_STATE_FIELDS = [f.split()[0] for f in STATE_SCHEMA.split(", ")]
+STATE_SCHEMA = "windows BINARY"
+# One record per open window of a state group.
+WINDOW_DTYPE = np.dtype([("end", "i8"), ("n", "i8"), ("total", "i8"),
+                         ("f_ts", "i8"), ("f_part", "i4"), ("f_off", "i8"), ("f_time", "i8"),
+                         ("l_ts", "i8"), ("l_part", "i4"), ("l_off", "i8"), ("l_time", "i8"),
+                         ("fired", "?"), ("rev", "i4")])
 
 
-def _ms(s: pd.Series) -> pd.Series:
+def _ms(s: pd.Series) -> np.ndarray:
     """Timestamps to epoch milliseconds."""
-    return (pd.to_datetime(s, utc=True).astype("int64") // 1_000_000).astype("int64")
+    return (pd.to_datetime(s, utc=True).astype("int64") // 1_000_000).to_numpy(dtype="int64")
 
 
 def vehicle_stream(records: DataFrame, end: EndOfInput | None, delay_ms: int) -> DataFrame:
@@ -74,100 +83,100 @@ def final_windows_stream(records: DataFrame, end: EndOfInput | None = None,
     return vehicles.window_summary(vehicle_stream(records, end, delay_ms))
 
 
+def _rows_as_windows(pdf: pd.DataFrame, window_ms: int) -> np.ndarray:
+    """Each row as a one-row window record (count 1, its car sum, and itself
+    as first and last arrival)."""
+    t = _ms(pdf["event_time"])
+    ts = _ms(pdf["kafka_ts"])
+    part = pdf["kafka_partition"].to_numpy(dtype="int32")
+    off = pdf["kafka_offset"].to_numpy(dtype="int64")
+    rec = np.zeros(len(pdf), dtype=WINDOW_DTYPE)
+    rec["end"] = t - np.mod(t, window_ms) + window_ms
+    rec["n"] = 1
+    rec["total"] = pdf["car_sum"].fillna(0).to_numpy(dtype="int64")
+    rec["f_ts"], rec["f_part"], rec["f_off"], rec["f_time"] = ts, part, off, t
+    rec["l_ts"], rec["l_part"], rec["l_off"], rec["l_time"] = ts, part, off, t
+    return rec
+
+
+def _fold(win: np.ndarray, touched: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Merge window records with the same end: counts and sums add up, the
+    earliest first arrival and the latest last arrival win. Returns the merged
+    records (sorted by end) and which of them received ``new`` records."""
+    allw = np.concatenate([win, new])
+    is_new = np.concatenate([touched, np.ones(len(new), dtype=bool)])
+    by_first = np.lexsort((allw["f_off"], allw["f_part"], allw["f_ts"], allw["end"]))
+    ends = allw["end"][by_first]
+    starts = np.flatnonzero(np.r_[True, ends[1:] != ends[:-1]])
+    by_last = np.lexsort((allw["l_off"], allw["l_part"], allw["l_ts"], allw["end"]))
+    ends_l = allw["end"][by_last]
+    lasts = by_last[np.flatnonzero(np.r_[ends_l[1:] != ends_l[:-1], True])]
+    firsts = by_first[starts]
+    out = np.zeros(len(starts), dtype=WINDOW_DTYPE)
+    out["end"] = ends[starts]
+    out["n"] = np.add.reduceat(allw["n"][by_first], starts)
+    out["total"] = np.add.reduceat(allw["total"][by_first], starts)
+    for f in ("f_ts", "f_part", "f_off", "f_time"):
+        out[f] = allw[f][firsts]
+    for f in ("l_ts", "l_part", "l_off", "l_time"):
+        out[f] = allw[f][lasts]
+    out["fired"] = np.logical_or.reduceat(allw["fired"][by_first], starts)
+    out["rev"] = np.maximum.reduceat(allw["rev"][by_first], starts)
+    return out, np.logical_or.reduceat(is_new[by_first], starts)
+
+
 def make_lateness_function(delay_ms: int = DELAY_MS, lateness_ms: int = LATENESS_MS,
                            window_ms: int = WINDOW_MS):
-    """The per-window state function for ``lateness_stream``."""
+    """The state function for ``lateness_stream``: one call per (kind,
+    window group) with new rows or a due timeout."""
     offset = lateness_ms + window_ms
 
-    def job_watermark(state: GroupState) -> int | None:
-        wm = state.getCurrentWatermarkMs()
+    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        spark_wm = state.getCurrentWatermarkMs() or 0
         # Spark starts at 0 before any watermark exists; its delay carries one
         # extra millisecond (see ``watermark_delay``).
-        return None if wm is None or wm <= 0 else wm + offset + 1
-
-    def emit(key, st: dict) -> pd.DataFrame:
-        kind = key[0]
-        st["revision"] += 1
-        st["fired"] = True
-        end_ms = st["window_end_ms"]
-        return pd.DataFrame({
-            "car_kind": [kind],
-            "window_start": [pd.to_datetime(end_ms - window_ms, unit="ms")],
-            "window_end": [pd.to_datetime(end_ms, unit="ms")],
-            "n_rows": [st["n_rows"]],
-            "first_time": [pd.to_datetime(st["first_time"], unit="ms")],
-            "last_time": [pd.to_datetime(st["last_time"], unit="ms")],
-            "car_sum": [st["car_sum"]],
-            "revision": [st["revision"]],
-        })
-
-    def schedule(state: GroupState, st: dict, w: int | None) -> bool:
-        """Set the next timeout; False when the window is past clean-up."""
-        last = st["window_end_ms"] - 1
-        target = last + lateness_ms if st["fired"] else last
-        # The job watermark passes `target` once Spark's exceeds target - offset
-        # (plus one before firing, which happens at equality).
-        timeout = target - offset - 1 - (0 if st["fired"] else 1)
-        spark_wm = state.getCurrentWatermarkMs()
-        if timeout < max(spark_wm or 0, 0):
-            return False
-        state.setTimeoutTimestamp(int(timeout))
-        return True
-
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        w = job_watermark(state)
-        st = dict(zip(_STATE_FIELDS, state.get)) if state.exists else None
-        if state.hasTimedOut:
-            if st is None:
-                return
-            if not st["fired"]:
-                yield emit(key, st)
-                state.update(tuple(st[f] for f in _STATE_FIELDS))
-                if schedule(state, st, w):
-                    return
-            state.remove()
-            return
-
-        rows = pd.concat(list(pdfs), ignore_index=True)
-        if rows.empty:
-            return
-        end_ms = int(_ms(rows["window_end"]).iloc[0])
-        last = end_ms - 1
-        if w is not None and w > last + lateness_ms:
-            # Past its lateness: rows for this window are dropped (and any
-            # state left for it goes, since a call clears its timeout).
+        w = spark_wm + offset + 1 if spark_wm > 0 else None
+        win = (np.frombuffer(state.get[0], dtype=WINDOW_DTYPE).copy() if state.exists
+               else np.zeros(0, dtype=WINDOW_DTYPE))
+        touched = np.zeros(len(win), dtype=bool)
+        if not state.hasTimedOut:
+            # Fold every chunk of rows in as it comes, so memory is bounded by
+            # the group's windows, not its rows.
+            for pdf in pdfs:
+                if not len(pdf):
+                    continue
+                rec = _rows_as_windows(pdf, window_ms)
+                if w is not None:
+                    # Rows of windows past their lateness are dropped.
+                    rec = rec[~(w > rec["end"] - 1 + lateness_ms)]
+                if len(rec):
+                    win, touched = _fold(win, touched, rec)
+        if w is not None and len(win):
+            due = (w >= win["end"] - 1) & (touched | ~win["fired"])
+            if due.any():
+                win["rev"][due] += 1
+                win["fired"][due] = True
+                e = win[due]
+                yield pd.DataFrame({
+                    "car_kind": [key[0]] * len(e),
+                    "window_start": pd.to_datetime(e["end"] - window_ms, unit="ms"),
+                    "window_end": pd.to_datetime(e["end"], unit="ms"),
+                    "n_rows": e["n"], "first_time": pd.to_datetime(e["f_time"], unit="ms"),
+                    "last_time": pd.to_datetime(e["l_time"], unit="ms"), "car_sum": e["total"],
+                    "revision": e["rev"].astype("int32"),
+                })
+            win = win[~(w > win["end"] - 1 + lateness_ms)]
+        if len(win) == 0:
             if state.exists:
                 state.remove()
             return
-        rows = rows.assign(ts=_ms(rows["kafka_ts"]), t=_ms(rows["event_time"]))
-        rows = rows.sort_values(["ts", "kafka_partition", "kafka_offset"], kind="stable")
-        first, latest = rows.iloc[0], rows.iloc[-1]
-        added = int(rows["car_sum"].fillna(0).sum())
-        if st is None:
-            st = {"window_end_ms": end_ms, "n_rows": 0, "car_sum": 0,
-                  "first_ts": int(first["ts"]), "first_part": int(first["kafka_partition"]),
-                  "first_off": int(first["kafka_offset"]), "first_time": int(first["t"]),
-                  "last_ts": int(latest["ts"]), "last_part": int(latest["kafka_partition"]),
-                  "last_off": int(latest["kafka_offset"]), "last_time": int(latest["t"]),
-                  "fired": False, "revision": 0}
-        else:
-            f_key = (int(first["ts"]), int(first["kafka_partition"]), int(first["kafka_offset"]))
-            if f_key < (st["first_ts"], st["first_part"], st["first_off"]):
-                st.update(first_ts=f_key[0], first_part=f_key[1], first_off=f_key[2],
-                          first_time=int(first["t"]))
-            l_key = (int(latest["ts"]), int(latest["kafka_partition"]), int(latest["kafka_offset"]))
-            if l_key > (st["last_ts"], st["last_part"], st["last_off"]):
-                st.update(last_ts=l_key[0], last_part=l_key[1], last_off=l_key[2],
-                          last_time=int(latest["t"]))
-        st["n_rows"] += len(rows)
-        st["car_sum"] += added
-        if w is not None and w >= last:
-            yield emit(key, st)
-        state.update(tuple(st[f] for f in _STATE_FIELDS))
-        if not schedule(state, st, w):
-            if not st["fired"]:
-                yield emit(key, st)
-            state.remove()
+        state.update((win.tobytes(),))
+        # Next due time in Spark's watermark: firing (job watermark reaches
+        # end - 1) for open windows, clean-up (passes end - 1 + lateness) for
+        # fired ones; a timeout fires once Spark's watermark exceeds it.
+        last = win["end"] - 1
+        due_at = np.where(win["fired"], last + lateness_ms - offset - 1, last - offset - 2)
+        state.setTimeoutTimestamp(int(max(due_at.min(), spark_wm)))
 
     return fn
 
@@ -175,12 +184,14 @@ def make_lateness_function(delay_ms: int = DELAY_MS, lateness_ms: int = LATENESS
 def lateness_stream(records: DataFrame, end: EndOfInput | None = None, delay_ms: int = DELAY_MS,
                     lateness_ms: int = LATENESS_MS, window_ms: int = WINDOW_MS) -> DataFrame:
     """Window revisions: one row per firing, numbered by ``revision``."""
+    ship_package(records.sparkSession)
     spark_delay = delay_ms + lateness_ms + window_ms
-    rows = vehicle_stream(records, end, spark_delay)
-    w = F.window("event_time", f"{window_ms} milliseconds")
-    keyed = rows.select("car_kind", w.start.alias("window_start"), w.end.alias("window_end"),
-                        "event_time", "car_sum", "kafka_ts", "kafka_partition", "kafka_offset")
-    return keyed.groupBy("car_kind", "window_start").applyInPandasWithState(
+    ms = F.unix_millis("event_time")
+    group = window_ms * GROUP_WINDOWS
+    rows = vehicle_stream(records, end, spark_delay).select(
+        "car_kind", (ms - F.pmod(ms, F.lit(group))).alias("group_ms"),
+        "event_time", "car_sum", "kafka_ts", "kafka_partition", "kafka_offset")
+    return rows.groupBy("car_kind", "group_ms").applyInPandasWithState(
         make_lateness_function(delay_ms, lateness_ms, window_ms),
         OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 

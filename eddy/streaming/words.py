@@ -3,11 +3,12 @@
 - ``running_counts``: count per word over the whole stream, built-in
   stateful aggregation in update mode (partial counts before the shuffle,
   so a very frequent word is one row per input partition).
-- ``changelog_stream``: the same counts as add/retract messages. Spark's
+- ``count_changes``: the same counts as add/retract messages. Spark's
   update mode only emits the new row, so a keyed state function keeps each
-  word's last emitted count and turns every change into "retract old, add
-  new". Its input is first combined per input partition (one row per word
-  and partition), so a hot word does not funnel its raw tokens into one task.
+  word's last emitted count (grouped into hash buckets of words) and turns
+  every change into "retract old, add new". Its input is first combined per
+  input partition (one row per word and partition), so a hot word does not
+  funnel its raw tokens into one task.
 - ``sliding_*``: unkeyed and per-word totals over sliding arrival-time
   windows, emitted once per window in append mode.
 """
@@ -15,6 +16,7 @@
 from __future__ import annotations
 
 import os
+import pickle
 from collections.abc import Iterator
 
 import pandas as pd
@@ -24,6 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eddy.functions.text import split_tokens
 from eddy.operators import changelog, words
+from eddy.session import ship_package
 from eddy.streaming.runner import (
     EndOfInput,
     batch_seq_base,
@@ -38,6 +41,7 @@ from eddy.streaming.runner import (
 LINE_SCHEMA = "line_id BIGINT, path STRING, line_no INT, value STRING, arrival TIMESTAMP"
 SLIDE_SIZE, SLIDE_STEP = "5 seconds", "2 seconds"
 CHANGE_SCHEMA = "word STRING, old_cnt BIGINT, new_cnt BIGINT"
+WORD_BUCKETS = 256
 
 
 def read_line_replay(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -62,25 +66,43 @@ def _combine_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
         yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
 
-def _carry_count(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add this batch's occurrences to the word's count and report the change."""
-    added = sum(int(pdf["n"].sum()) for pdf in pdfs)
-    if added == 0:
+def _carry_counts(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add this batch's occurrences to the counts of one word bucket and
+    report (word, old_cnt, new_cnt) for every word that changed."""
+    counts: dict[str, int] = pickle.loads(state.get[0]) if state.exists else {}
+    added: dict[str, int] = {}
+    for pdf in pdfs:
+        for w, n in zip(pdf["word"].tolist(), pdf["n"].tolist()):
+            added[w] = added.get(w, 0) + n
+    if not added:
         return
-    old = state.get[0] if state.exists else None
-    new = (old or 0) + added
-    state.update((new,))
-    yield pd.DataFrame({"word": [key[0]], "old_cnt": [old], "new_cnt": [new]},
-                       columns=["word", "old_cnt", "new_cnt"]).astype({"old_cnt": "Int64"})
-
-
-def count_changes(lines: DataFrame) -> DataFrame:
+    words_, old, new = [], [], []
+    for w, n in added.items():
+        before = counts.get(w)
+        after = (before or 0) + n
+        counts[w] = after
+        words_.append(w)
+        old.append(before)
+        new.append(after)
+    state.update((pickle.dumps(counts, protocol=pickle.HIGHEST_PROTOCOL),))
+    yield pd.DataFrame({"word": words_, "old_cnt": pd.array(old, dtype="Int64"),
+                        "new_cnt": pd.array(new, dtype="Int64")})
+
+
+def count_changes(lines: DataFrame, buckets: int = WORD_BUCKETS) -> DataFrame:
     """Per micro-batch and changed word: (word, old_cnt, new_cnt); old_cnt is
-    null for a word seen for the first time."""
+    null for a word seen for the first time.
+
+    State is kept per hash bucket of the word (``buckets`` of them; a job
+    parameter that must stay fixed for a checkpoint): one state call updates
+    every changed word of a bucket. Choose about one bucket per thousand
+    distinct words, so each bucket's state stays small."""
+    ship_package(lines.sparkSession)
     toks = lines.select(F.explode(split_tokens("value")).alias("word"))
     combined = toks.mapInPandas(_combine_partition, "word STRING, n BIGINT")
-    return combined.groupBy("word").applyInPandasWithState(
-        _carry_count, CHANGE_SCHEMA, "cnt BIGINT", "append", GroupStateTimeout.NoTimeout)
+    keyed = combined.withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(buckets)))
+    return keyed.groupBy("bucket").applyInPandasWithState(
+        _carry_counts, CHANGE_SCHEMA, "counts BINARY", "append", GroupStateTimeout.NoTimeout)
 
 
 def changes_to_messages(changes: DataFrame, batch_id: int) -> DataFrame:
