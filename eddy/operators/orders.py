@@ -8,11 +8,12 @@ message text (which can hold kilobytes of unused JSON).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.records import order_from_pieces, order_message_pieces
 from eddy.functions.text import format_time, text_or_null
+from eddy.functions.time import duration_us, sliding_starts, tumbling_start
 from eddy.operators.topics import RECORD_KEY, compute_once, distinct_records
 
 ORDER_COLUMNS = ("kafka_partition", "kafka_offset", "user_id", "product", "amount", "event_time")
@@ -71,6 +72,9 @@ def strict_orders(feed: DataFrame) -> DataFrame:
 def tumble_totals(orders: DataFrame, size: str = TUMBLE) -> DataFrame:
     """Sum of amount per user, product and tumbling window.
     Columns: user_id, product, w_start, sum_amount."""
+    if not orders.isStreaming:
+        return (orders.groupBy(*ORDER_KEYS, tumbling_start("event_time", size).alias("w_start"))
+                .agg(F.sum("amount").cast("bigint").alias("sum_amount")))
     return (orders.groupBy(*ORDER_KEYS, F.window("event_time", size).alias("w"))
             .agg(F.sum("amount").cast("bigint").alias("sum_amount"))
             .select(*ORDER_KEYS, F.col("w.start").alias("w_start"), "sum_amount"))
@@ -79,6 +83,13 @@ def tumble_totals(orders: DataFrame, size: str = TUMBLE) -> DataFrame:
 def hop_totals(orders: DataFrame, size: str = HOP_SIZE, slide: str = HOP_SLIDE) -> DataFrame:
     """Sum of amount per user, product and hopping window.
     Columns: user_id, product, w_start, w_end, sum_amount."""
+    if not orders.isStreaming:
+        starts = orders.select(*ORDER_KEYS, "amount",
+                               F.explode(sliding_starts("event_time", size, slide)).alias("w_start"))
+        return (starts.groupBy(*ORDER_KEYS, "w_start")
+                .agg(F.sum("amount").cast("bigint").alias("sum_amount"))
+                .select(*ORDER_KEYS, "w_start",
+                        (F.col("w_start") + F.expr(f"INTERVAL {size}")).alias("w_end"), "sum_amount"))
     return (orders.groupBy(*ORDER_KEYS, F.window("event_time", size, slide).alias("w"))
             .agg(F.sum("amount").cast("bigint").alias("sum_amount"))
             .select(*ORDER_KEYS, F.col("w.start").alias("w_start"), F.col("w.end").alias("w_end"),
@@ -89,7 +100,24 @@ def session_totals(orders: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     """Sum of amount per user, product and session. A session runs from its
     first order to its last order plus the gap; an order at most ``gap``
     after the previous one joins it.
-    Columns: user_id, product, w_start, w_end, sum_amount."""
+    Columns: user_id, product, w_start, w_end, sum_amount.
+
+    Batch input is sessionised with window functions: one shuffle on (user,
+    product), a sort by time inside each key, a running count of gaps as the
+    session id, then an aggregation that reuses the same partitioning."""
+    if not orders.isStreaming:
+        by_time = Window.partitionBy(*ORDER_KEYS).orderBy("event_time")
+        prev = F.lag("event_time").over(by_time)
+        gap_us = F.lit(duration_us(gap))
+        starts = (prev.isNull() | (F.unix_micros("event_time") - F.unix_micros(prev) > gap_us)).cast("int")
+        numbered = (orders.select(*ORDER_KEYS, "event_time", "amount", starts.alias("starts"))
+                    .withColumn("sid", F.sum("starts").over(
+                        by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+        return (numbered.groupBy(*ORDER_KEYS, "sid")
+                .agg(F.min("event_time").alias("w_start"),
+                     F.timestamp_micros(F.unix_micros(F.max("event_time")) + gap_us).alias("w_end"),
+                     F.sum("amount").cast("bigint").alias("sum_amount"))
+                .select(*ORDER_KEYS, "w_start", "w_end", "sum_amount"))
     return (orders.groupBy(*ORDER_KEYS, F.session_window("event_time", gap).alias("w"))
             .agg(F.sum("amount").cast("bigint").alias("sum_amount"))
             .select(*ORDER_KEYS, F.col("w.start").alias("w_start"), F.col("w.end").alias("w_end"),
