@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from eddy.functions.text import join_fields, render_record
+from eddy.functions.time import tumbling_start
 
 USER_COLUMNS = ("user_id", "gender", "age", "occupation", "zipcode")
 ACCESS_LOG_SCHEMA = StructType([StructField(n, StringType(), True)
@@ -47,6 +48,10 @@ def billing_hourly_avg(readings: DataFrame, size: str = "1 hour") -> DataFrame:
     """Mean amount per lower-cased account and hour, over complete rows,
     labelled with the window end: a, hour, avg_amount."""
     complete = readings.where(F.col("a").isNotNull() & F.col("b").isNotNull() & F.col("c").isNotNull())
+    if not readings.isStreaming:
+        return (complete.groupBy(F.lower("a").alias("a"), tumbling_start("rowtime", size).alias("start"))
+                .agg(F.avg("b").alias("avg_amount"))
+                .select("a", (F.col("start") + F.expr(f"INTERVAL {size}")).alias("hour"), "avg_amount"))
     return (complete.groupBy(F.lower("a").alias("a"), F.window("rowtime", size).alias("w"))
             .agg(F.avg("b").alias("avg_amount"))
             .select("a", F.col("w.end").alias("hour"), "avg_amount"))

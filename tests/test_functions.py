@@ -107,3 +107,17 @@ def test_replayed_copies_count_once(spark):
     feed = _feed(spark, ["1@pen@3", "2@ink@1"])
     doubled = feed.unionByName(feed).unionByName(feed.where(F.col("kafka_offset") == 0))
     assert orders.parse_orders(doubled).count() == 2
+
+
+def test_window_arithmetic_matches_window(spark):
+    from eddy.functions.time import duration_us, sliding_starts, tumbling_start
+
+    assert duration_us("3500 milliseconds") == 3_500_000 and duration_us("1 hour") == 3_600_000_000
+    rows = [(dt.datetime(2024, 1, 1) + dt.timedelta(milliseconds=ms),) for ms in (0, 1, 4999, 5000, 9999, 12345)]
+    rows.append((dt.datetime(1969, 12, 31, 23, 59, 58),))
+    df = spark.createDataFrame(rows, "t timestamp")
+    got = df.select(tumbling_start("t", "10 seconds").alias("a"), F.window("t", "10 seconds").start.alias("b"))
+    assert all(r.a == r.b for r in got.collect())
+    hop = df.select("t", F.explode(sliding_starts("t", "5 seconds", "2 seconds")).alias("s"))
+    ref = df.select("t", F.window("t", "5 seconds", "2 seconds").start.alias("s"))
+    assert sorted(tuple(r) for r in hop.collect()) == sorted(tuple(r) for r in ref.collect())
