@@ -118,3 +118,29 @@ def test_delimited_reader_is_strict(spark, scratch):
         f.write("\nx::bad::y")
     with pytest.raises(Exception):
         csv.read_delimited(spark, folder, "id INT, name STRING, age INT", sep="::").collect()
+
+
+def test_kafka_rows_decode_to_topic_records(spark):
+    import datetime as dt
+
+    from eddy.operators import orders
+    from eddy.sources.topic import decode_kafka
+
+    # Rows shaped like Spark's Kafka source output; the messages are made up.
+    raw = spark.createDataFrame(
+        [(b"1001", b"1001@pen@3", "order_events", 2, 17, dt.datetime(2024, 1, 1), 0)],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
+        "timestampType int")
+    rec = decode_kafka(raw)
+    assert rec.columns == ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "value"]
+    row = orders.parse_orders(rec).first()
+    assert (row.kafka_partition, row.kafka_offset, row.user_id, row.product, row.amount) == (2, 17, 1001, "pen", 3)
+
+
+def test_jdbc_snapshot_options_are_partitioned():
+    from eddy.sources.jdbc import STUDENT_COLUMNS, snapshot_options
+
+    opts = snapshot_options("jdbc:example://db/school", "student", STUDENT_COLUMNS, "id", 1, 10_000, 16,
+                            user="reader", password="made-up")
+    assert opts["numPartitions"] == "16" and opts["partitionColumn"] == "id"
+    assert opts["dbtable"] == "(SELECT id, name, sex, age, department FROM student) snapshot"
