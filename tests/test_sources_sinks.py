@@ -144,3 +144,21 @@ def test_jdbc_snapshot_options_are_partitioned():
                             user="reader", password="made-up")
     assert opts["numPartitions"] == "16" and opts["partitionColumn"] == "id"
     assert opts["dbtable"] == "(SELECT id, name, sex, age, department FROM student) snapshot"
+
+
+def test_roster_files_with_line_numbers(spark, scratch):
+    from eddy.sources.numbered import read_numbered_lines
+
+    folder = os.path.join(scratch, "rosters")
+    os.makedirs(os.path.join(folder, "b"))
+    # Made-up roster files: a header, a comment and a CRLF line.
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write("id,name,sex,age,department\n1,张三,男,20,CS\r\n# note\n2,李四,女,22,MA")
+    with open(os.path.join(folder, "b", "c.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write("3,王五,男,x,MA\n\n4,赵六,女,19,MA\n")
+    lines = read_numbered_lines(spark, folder)
+    assert lines.count() == 7
+    good = sorted((r.id, r.department) for r in students.parse_roster(lines).collect())
+    assert good == [(1, "CS\r"), (2, "MA"), (4, "MA")]
+    bad = sorted((os.path.basename(r.path), r.line_no) for r in students.malformed_roster(lines).collect())
+    assert bad == [("a.csv", 1), ("a.csv", 3), ("c.csv", 1), ("c.csv", 2)]
