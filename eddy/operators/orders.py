@@ -8,7 +8,7 @@ message text (which can hold kilobytes of unused JSON).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.records import order_from_pieces, order_message_pieces
@@ -22,6 +22,8 @@ ORDER_KEYS = ("user_id", "product")
 TUMBLE = "10 seconds"
 HOP_SIZE, HOP_SLIDE = "10 seconds", "5 seconds"
 SESSION_GAP = "12 seconds"
+# Event-time span over which batch sessions are first built per key.
+SESSION_BUCKET = "1 hour"
 
 REPORT_TIME = "yyyy-MM-dd HH:mm:ss.S"
 
@@ -96,28 +98,44 @@ def hop_totals(orders: DataFrame, size: str = HOP_SIZE, slide: str = HOP_SLIDE)
                     "sum_amount"))
 
 
-def session_totals(orders: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+def _sessionise(rows: DataFrame, keys: list[str], start: str, end: str, gap_us: Column) -> DataFrame:
+    """Number the sessions of ``rows`` (intervals [start, end] per key): a new
+    session begins where an interval starts more than the gap after the
+    previous one ends. Adds ``sid``."""
+    by_time = Window.partitionBy(*keys).orderBy(start)
+    prev_end = F.lag(end).over(by_time)
+    begins = (prev_end.isNull() | (F.unix_micros(start) - F.unix_micros(prev_end) > gap_us)).cast("int")
+    return rows.withColumn("_begins", begins).withColumn(
+        "sid", F.sum("_begins").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+
+def session_totals(orders: DataFrame, gap: str = SESSION_GAP, bucket: str = SESSION_BUCKET) -> DataFrame:
     """Sum of amount per user, product and session. A session runs from its
     first order to its last order plus the gap; an order at most ``gap``
     after the previous one joins it.
     Columns: user_id, product, w_start, w_end, sum_amount.
 
-    Batch input is sessionised with window functions: one shuffle on (user,
-    product), a sort by time inside each key, a running count of gaps as the
-    session id, then an aggregation that reuses the same partitioning."""
+    Batch input is sessionised in two passes so that one very busy (user,
+    product) pair is not sorted in a single task: first within each key and
+    ``bucket`` of event time (a busy key spreads over its buckets), giving
+    partial sessions; then the partial sessions of each key, far fewer rows,
+    are merged where they are at most ``gap`` apart across bucket edges."""
     if not orders.isStreaming:
-        by_time = Window.partitionBy(*ORDER_KEYS).orderBy("event_time")
-        prev = F.lag("event_time").over(by_time)
         gap_us = F.lit(duration_us(gap))
-        starts = (prev.isNull() | (F.unix_micros("event_time") - F.unix_micros(prev) > gap_us)).cast("int")
-        numbered = (orders.select(*ORDER_KEYS, "event_time", "amount", starts.alias("starts"))
-                    .withColumn("sid", F.sum("starts").over(
-                        by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-        return (numbered.groupBy(*ORDER_KEYS, "sid")
-                .agg(F.min("event_time").alias("w_start"),
-                     F.timestamp_micros(F.unix_micros(F.max("event_time")) + gap_us).alias("w_end"),
-                     F.sum("amount").cast("bigint").alias("sum_amount"))
-                .select(*ORDER_KEYS, "w_start", "w_end", "sum_amount"))
+        keys = list(ORDER_KEYS)
+        us = F.unix_micros("event_time")
+        timed = orders.select(*keys, "event_time", "amount",
+                              (us - F.pmod(us, F.lit(duration_us(bucket)))).alias("_bucket"))
+        inner = _sessionise(timed, keys + ["_bucket"], "event_time", "event_time", gap_us)
+        parts = (inner.groupBy(*keys, "_bucket", "sid")
+                 .agg(F.min("event_time").alias("p_start"), F.max("event_time").alias("p_end"),
+                      F.sum("amount").alias("p_sum")))
+        merged = _sessionise(parts, keys, "p_start", "p_end", gap_us)
+        return (merged.groupBy(*keys, "sid")
+                .agg(F.min("p_start").alias("w_start"),
+                     F.timestamp_micros(F.unix_micros(F.max("p_end")) + gap_us).alias("w_end"),
+                     F.sum("p_sum").cast("bigint").alias("sum_amount"))
+                .select(*keys, "w_start", "w_end", "sum_amount"))
     return (orders.groupBy(*ORDER_KEYS, F.session_window("event_time", gap).alias("w"))
             .agg(F.sum("amount").cast("bigint").alias("sum_amount"))
             .select(*ORDER_KEYS, F.col("w.start").alias("w_start"), F.col("w.end").alias("w_end"),

@@ -121,3 +121,19 @@ def test_window_arithmetic_matches_window(spark):
     hop = df.select("t", F.explode(sliding_starts("t", "5 seconds", "2 seconds")).alias("s"))
     ref = df.select("t", F.window("t", "5 seconds", "2 seconds").start.alias("s"))
     assert sorted(tuple(r) for r in hop.collect()) == sorted(tuple(r) for r in ref.collect())
+
+
+def test_sessions_merge_across_buckets(spark):
+    from eddy.operators.orders import session_totals
+
+    t0 = dt.datetime(2024, 1, 1, 0, 59, 40)
+    # Orders every 5 s across an hour edge form one session; a 13 s gap splits.
+    times = [t0 + dt.timedelta(seconds=5 * i) for i in range(10)]
+    times.append(times[-1] + dt.timedelta(seconds=13))
+    times.append(times[-1] + dt.timedelta(seconds=12))
+    rows = [(1, "pen", 1, t) for t in times] + [(None, None, 2, t0)]
+    df = spark.createDataFrame(rows, "user_id int, product string, amount int, event_time timestamp")
+    got = sorted((r.user_id or 0, r.w_start, r.w_end, r.sum_amount) for r in session_totals(df).collect())
+    gap = dt.timedelta(seconds=12)
+    assert got == sorted([(1, times[0], times[9] + gap, 10), (1, times[10], times[11] + gap, 2),
+                          (0, t0, t0 + gap, 2)])
