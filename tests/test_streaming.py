@@ -186,3 +186,51 @@ def test_sliding_windows(spark, scratch):
     counts = words.sliding_count_job(spark, src, os.path.join(scratch, "c"))
     per_window = {r.window_start: r.n for r in counts.groupBy("window_start").agg(F.sum("cnt").alias("n")).collect()}
     assert per_window == {at(-4000): 2, at(-2000): 2, at(0): 5, at(2000): 3}
+
+
+def test_order_stream_restart_matches_one_run(spark, scratch):
+    from eddy.sources.topic import read_topic_replay
+    from eddy.streaming.runner import EndOfInput, run_until_done, write_append_table
+
+    full, part = os.path.join(scratch, "full"), os.path.join(scratch, "part")
+    _order_source(full)
+    one_run = orders.order_window_job(spark, full, os.path.join(scratch, "one"), "tumble")
+    # The same input, fed in two runs of one query that stops in between.
+    work = os.path.join(scratch, "two")
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "checkpoint")
+    end = EndOfInput(spark, os.path.join(work, "control"))
+    names = sorted(os.listdir(full))
+
+    def run():
+        stream = orders.window_totals_stream(read_topic_replay(spark, part), "tumble", end)
+        run_until_done(write_append_table(stream, out, ckpt))
+
+    os.makedirs(part)
+    for i, name in enumerate(names):
+        os.link(os.path.join(full, name), os.path.join(part, name))
+        if i == 1:
+            run()
+    run()
+    end.signal()
+    run()
+    cols = ["user_id", "product", "w_start", "sum_amount"]
+    assert _rows(spark.read.parquet(out), cols) == _rows(one_run, cols)
+
+
+def test_changelog_restart_neither_repeats_nor_loses(spark, scratch):
+    src = os.path.join(scratch, "src")
+    work = os.path.join(scratch, "w")
+    _line_source(src, [["x x", "y"]])
+    words.changelog_job(spark, src, work)
+    write_batch(src, 5, [line_record(100, 5000, "x z")], LINE_COLUMNS)
+    msgs = words.changelog_job(spark, src, work).orderBy("seq").collect()
+    assert [(m.is_add, m.word, m.cnt) for m in msgs if m.word == "x"] == [
+        (True, "x", 2), (False, "x", 2), (True, "x", 3)]
+    assert len({m.seq for m in msgs}) == len(msgs)
+    current = {}
+    for m in msgs:
+        if m.is_add:
+            current[m.word] = m.cnt
+        else:
+            assert current.pop(m.word) == m.cnt
+    assert current == {"x": 3, "y": 1, "z": 1}
