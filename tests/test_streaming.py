@@ -234,3 +234,13 @@ def test_changelog_restart_neither_repeats_nor_loses(spark, scratch):
         else:
             assert current.pop(m.word) == m.cnt
     assert current == {"x": 3, "y": 1, "z": 1}
+
+
+def test_running_count_restart(spark, scratch):
+    src, work = os.path.join(scratch, "src"), os.path.join(scratch, "w")
+    _line_source(src, [["a b", "a"]])
+    first = words.running_count_job(spark, src, work)
+    assert _rows(first, ["word", "cnt"]) == [("a", 2), ("b", 1)]
+    write_batch(src, 7, [line_record(50, 9000, "b c  ")], LINE_COLUMNS)
+    again = words.running_count_job(spark, src, work)
+    assert _rows(again, ["word", "cnt"]) == [("a", 2), ("b", 2), ("c", 1)]
