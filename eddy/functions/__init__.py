@@ -2,7 +2,6 @@
 
 from eddy.functions.records import (
     json_from_pieces,
-    json_object,
     json_pieces,
     order_from_pieces,
     order_message_pieces,
@@ -11,7 +10,6 @@ from eddy.functions.records import (
 )
 from eddy.functions.text import (
     format_time,
-    is_strict_int,
     join_fields,
     render_record,
     split_all,
@@ -25,10 +23,8 @@ from eddy.functions.text import (
 
 __all__ = [
     "format_time",
-    "is_strict_int",
     "join_fields",
     "json_from_pieces",
-    "json_object",
     "json_pieces",
     "order_from_pieces",
     "order_message_pieces",

@@ -22,10 +22,13 @@ CORRUPT = "_corrupt"
 
 # Fields are read as text and typed afterwards: from_json would turn a quoted
 # number in an INT field into null, and the text form lets us reject 3.5.
-ORDER_JSON_SCHEMA = f"user STRING, product STRING, amount STRING, rowtime STRING, {CORRUPT} STRING"
-VEHICLE_JSON_SCHEMA = f"carKind STRING, timeStamp STRING, carSum STRING, {CORRUPT} STRING"
+ORDER_JSON_SCHEMA = "user: STRING, product: STRING, amount: STRING, rowtime: STRING"
+VEHICLE_JSON_SCHEMA = "carKind: STRING, timeStamp: STRING, carSum: STRING"
 
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
+# Epoch milliseconds of the first and last moment of the years 1 to 9999.
+EPOCH_MS_RANGE = (-62135596800000, 253402300799999)
+
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 _JSON_SPACE = r"[ \t\r\n]*"
 
 
@@ -33,32 +36,34 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def json_pieces(value: Column | str, schema: str, name: str = "j") -> list[Column]:
-    """The costly half of ``json_object``: ``<name>_raw``, the parse with a
-    fixed schema, and ``<name>_whole``, whether the text is one brace-delimited
-    value with nothing after it."""
+def json_pieces(value: Column | str, fields: str, name: str = "j") -> list[Column]:
+    """The costly half of reading a JSON object: ``<name>_raw``, the parse, and
+    ``<name>_whole``, whether the text is delimited by braces.
+
+    The parser stops after the first value and ignores what follows. The text
+    is therefore parsed as the only element of a list inside an object with a
+    later key: anything after the value breaks the list or lengthens it."""
     v = _col(value)
+    wrapped = F.concat(F.lit('{"v":['), v, F.lit('],"end":"1"}'))
     return [
-        F.from_json(v, schema, _JSON_OPTIONS).alias(f"{name}_raw"),
+        F.from_json(wrapped, f"v ARRAY<STRUCT<{fields}>>, end STRING, {CORRUPT} STRING", _JSON_OPTIONS).alias(f"{name}_raw"),
         v.rlike(rf"\A{_JSON_SPACE}\{{[\s\S]*\}}{_JSON_SPACE}\z").alias(f"{name}_whole"),
     ]
 
 
 def json_from_pieces(name: str = "j") -> Column:
     """The JSON object of ``json_pieces``, or null when the text is not exactly
-    one JSON object (arrays, scalars, cut text and trailing junk give null)."""
+    one JSON object (arrays, scalars, cut text, single quotes and trailing junk
+    give null)."""
     raw, whole = F.col(f"{name}_raw"), F.col(f"{name}_whole")
-    return F.when(F.coalesce(whole, F.lit(False)) & raw.isNotNull() & raw[CORRUPT].isNull(), raw)
+    one = whole & raw[CORRUPT].isNull() & (raw["end"] == "1") & (F.size(raw["v"]) == 1)
+    return F.when(F.coalesce(one, F.lit(False)), F.get(raw["v"], 0))
 
 
-def json_object(value: Column | str, schema: str) -> Column:
-    """Parse a JSON object with a fixed schema, or null when the text is not
-    exactly one JSON object. Keys are matched case-sensitively; unknown keys
-    are skipped. (Single-expression form; the parsers use the pieces.)"""
-    v = _col(value)
-    parsed = F.from_json(v, schema, _JSON_OPTIONS)
-    whole_object = v.rlike(rf"\A{_JSON_SPACE}\{{[\s\S]*\}}{_JSON_SPACE}\z")
-    return F.when(whole_object & parsed.isNotNull() & parsed[CORRUPT].isNull(), parsed)
+def epoch_ms(text: Column) -> Column:
+    """Epoch milliseconds within the years 1 to 9999 as a timestamp, else null."""
+    ms = strict_long(text)
+    return F.when(ms.between(*EPOCH_MS_RANGE), F.timestamp_millis(F.when(ms.between(*EPOCH_MS_RANGE), ms)))
 
 
 def _optional_int_ok(text: Column) -> Column:
@@ -91,7 +96,8 @@ def order_from_pieces(arrival: Column | str) -> Column:
       ignored; the event time is the arrival time.
     - Any other value must be a JSON object. user and amount may be numbers or
       quoted integers; a missing user or product is null, a missing amount 0;
-      the event time is ``rowtime`` (epoch ms) or, when absent, the arrival.
+      the event time is ``rowtime`` (epoch ms) or, when that is absent or no
+      time in the years 1 to 9999, the arrival.
     - Anything else is malformed (``ok`` false).
     """
     arrival = _col(arrival)
@@ -102,7 +108,7 @@ def order_from_pieces(arrival: Column | str) -> Column:
     j_user = strict_int(jc["user"])
     j_amount = strict_int(jc["amount"])
     j_ok = jc.isNotNull() & _optional_int_ok(jc["user"]) & _optional_int_ok(jc["amount"])
-    j_time = F.coalesce(F.timestamp_millis(strict_long(jc["rowtime"])), arrival)
+    j_time = F.coalesce(epoch_ms(jc["rowtime"]), arrival)
     return F.struct(
         F.coalesce(F.when(d, d_ok).otherwise(j_ok), F.lit(False)).alias("ok"),
         F.when(d, d_user).otherwise(j_user).alias("user_id"),
@@ -126,10 +132,10 @@ def vehicle_from_pieces() -> Column:
     ``carSum`` is an INT, null when absent, null or not an integer.
     """
     jc = json_from_pieces("j")
-    ms = strict_long(jc["timeStamp"])
+    time = epoch_ms(jc["timeStamp"])
     return F.struct(
-        F.coalesce(jc.isNotNull() & ms.isNotNull(), F.lit(False)).alias("ok"),
+        F.coalesce(jc.isNotNull() & time.isNotNull(), F.lit(False)).alias("ok"),
         jc["carKind"].alias("car_kind"),
-        F.timestamp_millis(ms).alias("event_time"),
+        time.alias("event_time"),
         strict_int(jc["carSum"]).alias("car_sum"),
     )

@@ -29,7 +29,10 @@ def split_fields(c: Column | str, delimiter: str) -> Column:
     """
     c = _col(c)
     quoted = re.escape(delimiter)
-    stripped = F.regexp_replace(c, f"(?:{quoted})+\\z", "")
+    if len(delimiter) == 1:
+        stripped = F.rtrim(c, F.lit(delimiter))
+    else:  # possessive, and only tried where a run begins, so time stays linear
+        stripped = F.regexp_replace(c, f"(?<!{quoted})(?:{quoted})++\\z", "")
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
@@ -60,11 +63,6 @@ def strict_long(c: Column | str) -> Column:
     return F.when(c.rlike(INT_TEXT), c.try_cast("bigint"))
 
 
-def is_strict_int(c: Column | str) -> Column:
-    """True when ``strict_int`` accepts the text (never null)."""
-    return F.coalesce(strict_int(c).isNotNull(), F.lit(False))
-
-
 def strip_one_cr(c: Column | str) -> Column:
     """Remove one trailing carriage return, as line readers do for CRLF files."""
     return F.regexp_replace(_col(c), "\r\\z", "")

@@ -66,7 +66,8 @@ def strict_orders(feed: DataFrame) -> DataFrame:
         F.lit("malformed order message: topic "), text_or_null("topic"),
         F.lit(" partition "), text_or_null("kafka_partition"),
         F.lit(" offset "), text_or_null("kafka_offset")))
-    checked = _with_parsed(feed).select(*RECORD_KEY, F.when(o["ok"], o).otherwise(failure).alias("o"))
+    # In a filter, since column pruning would drop an unused checked column.
+    checked = _with_parsed(feed).where(F.when(o["ok"], F.lit(True)).otherwise(failure.cast("boolean")))
     rows = checked.select(*RECORD_KEY, "o.user_id", "o.product", "o.amount", "o.event_time")
     return distinct_records(rows).select(*ORDER_COLUMNS)
 

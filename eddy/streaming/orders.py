@@ -10,8 +10,6 @@ by the open windows.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +18,9 @@ from eddy.operators.topics import RECORD_KEY
 from eddy.sources.topic import read_topic_replay
 from eddy.streaming.runner import (
     EndOfInput,
-    run_until_done,
+    run_recorded,
     watermark_delay,
     watermarked,
-    write_append_table,
 )
 
 # Event times may trail the greatest one seen by up to 3.5 s.
@@ -59,26 +56,14 @@ def report_stream(records: DataFrame, end: EndOfInput | None = None) -> DataFram
         F.lit(True).alias("is_add"), "user_id", "product", "w_start", "sum_amount", "line")
 
 
-def run_to_end(spark: SparkSession, build, source: str, work: str, name: str) -> DataFrame:
-    """Run an order stream over a recorded topic folder until the input is
-    used up, signal the end of input so the last windows close, and return the
-    emitted rows. Calling it again with the same ``work`` folder resumes."""
-    records = read_topic_replay(spark, source)
-    end = EndOfInput(spark, os.path.join(work, "control"))
-    out, ckpt = os.path.join(work, "out"), os.path.join(work, "checkpoint")
-    stream = build(records, end)
-    run_until_done(write_append_table(stream, out, ckpt, name))
-    end.signal()
-    run_until_done(write_append_table(build(read_topic_replay(spark, source), end), out, ckpt, name))
-    return spark.read.parquet(out)
-
-
-def order_window_job(spark: SparkSession, source: str, work: str, kind: str) -> DataFrame:
-    """Window totals of a recorded order topic (``kind``: tumble, hop, session)."""
-    return run_to_end(spark, lambda r, e: window_totals_stream(r, kind, e), source, work,
-                      f"order_{kind}_stream")
+def order_window_job(spark: SparkSession, source: str, work: str, kind: str, end_input: bool = False) -> DataFrame:
+    """Window totals of a recorded order topic (``kind``: tumble, hop, session);
+    see ``run_recorded`` for resuming and ending the input."""
+    return run_recorded(spark, lambda end: window_totals_stream(read_topic_replay(spark, source), kind, end), work,
+                        f"order_{kind}_stream", end_input)
 
 
-def order_report_job(spark: SparkSession, source: str, work: str) -> DataFrame:
+def order_report_job(spark: SparkSession, source: str, work: str, end_input: bool = False) -> DataFrame:
     """Report-line change messages of a recorded order topic."""
-    return run_to_end(spark, report_stream, source, work, "order_window_stream_report")
+    return run_recorded(spark, lambda end: report_stream(read_topic_replay(spark, source), end), work,
+                        "order_window_stream_report", end_input)

@@ -17,6 +17,7 @@ every window) and is filtered out right after, before any aggregation.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,12 +75,38 @@ class EndOfInput:
         """Remove the control record again (after the watermark operator)."""
         return rows.where(F.col(self.time_col) < F.lit(END_OF_INPUT_TIME))
 
+    def signalled(self) -> bool:
+        """Whether the end of input was signalled before."""
+        return bool(self.spark.read.schema(self.schema).json(self.folder).take(1))
+
     def signal(self) -> None:
         """Write the end-of-input record; the next run flushes every window."""
         marker = self.spark.createDataFrame([(END_OF_INPUT_TIME, *self.fill.values())], self.schema)
         marker.write.mode("append").json(self.folder)
 
 
+def run_recorded(spark: SparkSession, build: Callable[[EndOfInput], DataFrame], work: str, name: str, end_input: bool = False,
+                 time_col: str = "event_time", fill: dict[str, str] | None = None) -> DataFrame:
+    """Run an event-time stream until its recorded input is used up and return
+    all rows emitted so far.
+
+    Windows that the watermark has not passed stay open: running again with
+    the same ``work`` folder goes on from the saved state with what was added
+    since. With ``end_input`` the input is declared complete, so the last
+    windows are emitted too; a later run could only lose its new rows and is
+    refused."""
+    end = EndOfInput(spark, os.path.join(work, "control"), time_col, fill)
+    if end.signalled():
+        raise RuntimeError(f"the input of {name} was ended in {work}; use a new work folder")
+    out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
+    stream = build(end)
+    run_until_done(write_append_table(stream, out, checkpoint, name))
+    if end_input:
+        end.signal()
+        run_until_done(write_append_table(build(end), out, checkpoint, name))
+    return spark.read.schema(stream.schema).parquet(out)
+
+
 def watermark_delay(delay_ms: int) -> str:
     """Spark delay for a job watermark of "greatest event time minus
     ``delay_ms``" under which a row exactly ``delay_ms`` behind still counts.

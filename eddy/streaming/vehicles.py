@@ -27,7 +27,6 @@ are folded into per-window partials chunk by chunk.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,10 +41,9 @@ from eddy.session import ship_package
 from eddy.sources.topic import VEHICLE_TOPIC_SCHEMA, read_topic_replay
 from eddy.streaming.runner import (
     EndOfInput,
-    run_until_done,
+    run_recorded,
     watermark_delay,
     watermarked,
-    write_append_table,
 )
 
 DELAY_MS = 3500
@@ -204,22 +202,15 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
     return latest.select("car_kind", "window_start", "r.*")
 
 
-def _run(spark: SparkSession, build, source: str, work: str, name: str) -> DataFrame:
-    end = EndOfInput(spark, os.path.join(work, "control"))
-    out, ckpt = os.path.join(work, "out"), os.path.join(work, "checkpoint")
-    for signal in (False, True):
-        if signal:
-            end.signal()
-        records = read_topic_replay(spark, source, VEHICLE_TOPIC_SCHEMA)
-        run_until_done(write_append_table(build(records, end), out, ckpt, name))
-    return spark.read.parquet(out)
+def _run(spark: SparkSession, build, source: str, work: str, name: str, end_input: bool) -> DataFrame:
+    return run_recorded(spark, lambda end: build(read_topic_replay(spark, source, VEHICLE_TOPIC_SCHEMA), end), work, name, end_input)
 
 
-def vehicle_lateness_job(spark: SparkSession, source: str, work: str) -> DataFrame:
+def vehicle_lateness_job(spark: SparkSession, source: str, work: str, end_input: bool = False) -> DataFrame:
     """Run the lateness job over a recorded vehicle topic; latest revisions."""
-    return latest_revisions(_run(spark, lateness_stream, source, work, "vehicle_lateness_stream"))
+    return latest_revisions(_run(spark, lateness_stream, source, work, "vehicle_lateness_stream", end_input))
 
 
-def vehicle_final_job(spark: SparkSession, source: str, work: str) -> DataFrame:
+def vehicle_final_job(spark: SparkSession, source: str, work: str, end_input: bool = False) -> DataFrame:
     """Run the final-only window job over a recorded vehicle topic."""
-    return _run(spark, final_windows_stream, source, work, "vehicle_window_final_stream")
+    return _run(spark, final_windows_stream, source, work, "vehicle_window_final_stream", end_input)

@@ -32,10 +32,10 @@ from eddy.streaming.runner import (
     batch_seq_base,
     overwrite_batch,
     per_batch,
+    run_recorded,
     run_until_done,
     watermark_delay,
     watermarked,
-    write_append_table,
 )
 
 LINE_SCHEMA = "line_id BIGINT, path STRING, line_no INT, value STRING, arrival TIMESTAMP"
@@ -166,22 +166,16 @@ def retract_sink_job(spark: SparkSession, source: str, work: str) -> DataFrame:
     return changelog.apply_retractions(changelog_job(spark, source, work))
 
 
-def _windowed(spark: SparkSession, build, source: str, work: str, name: str) -> DataFrame:
+def _windowed(spark: SparkSession, build, source: str, work: str, name: str, end_input: bool) -> DataFrame:
     # The control record is an empty line, so token filters let it through.
-    end = EndOfInput(spark, os.path.join(work, "control"), "arrival", fill={"value": ""})
-    out, ckpt = _paths(work)
-    for signal in (False, True):
-        if signal:
-            end.signal()
-        run_until_done(write_append_table(build(read_line_replay(spark, source), end), out, ckpt, name))
-    return spark.read.parquet(out)
+    return run_recorded(spark, lambda end: build(read_line_replay(spark, source), end), work, name, end_input, "arrival", {"value": ""})
 
 
-def sliding_total_job(spark: SparkSession, source: str, work: str) -> DataFrame:
+def sliding_total_job(spark: SparkSession, source: str, work: str, end_input: bool = False) -> DataFrame:
     """Unkeyed sliding totals over a recorded line folder."""
-    return _windowed(spark, sliding_totals_stream, source, work, "sliding_word_total_stream")
+    return _windowed(spark, sliding_totals_stream, source, work, "sliding_word_total_stream", end_input)
 
 
-def sliding_count_job(spark: SparkSession, source: str, work: str) -> DataFrame:
+def sliding_count_job(spark: SparkSession, source: str, work: str, end_input: bool = False) -> DataFrame:
     """Per-word sliding counts over a recorded line folder."""
-    return _windowed(spark, sliding_counts_stream, source, work, "sliding_word_count_stream")
+    return _windowed(spark, sliding_counts_stream, source, work, "sliding_word_count_stream", end_input)

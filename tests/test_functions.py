@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from eddy.functions.text import render_record, split_fields, split_tokens, strict_int, strip_one_cr
@@ -137,3 +138,32 @@ def test_sessions_merge_across_buckets(spark):
     gap = dt.timedelta(seconds=12)
     assert got == sorted([(1, times[0], times[9] + gap, 10), (1, times[10], times[11] + gap, 2),
                           (0, t0, t0 + gap, 2)])
+
+
+@pytest.mark.parametrize("value", ["{'user':1,'amount':1}", '{"user":1} {"user":2}', '{"user":1}}', '{"user":1},{"user":2}', "[{}]", "5", ""])
+def test_more_or_less_than_one_json_object_is_malformed(spark, value):
+    from eddy.functions.records import ORDER_JSON_SCHEMA, json_from_pieces, json_pieces
+
+    rows = spark.createDataFrame([(value,), ('{"user":7} ',)], "value string")
+    users = rows.select(*json_pieces("value", ORDER_JSON_SCHEMA)).select(json_from_pieces().alias("j")).select("j.user").collect()
+    assert [r.user for r in users] == [None, "7"]
+
+
+def test_extreme_epoch_times_do_not_fail(spark):
+    from eddy.functions.records import epoch_ms
+
+    texts = ["9223372036854775807", "-9223372036854775808", "253402300800000", "0", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(epoch_ms(F.col("t")).isNotNull().alias("ok")).collect()
+    assert [r.ok for r in rows] == [False, False, False, True, False]
+
+
+def test_long_runs_of_delimiters_split_quickly(spark):
+    import time
+
+    from eddy.functions.text import split_fields
+
+    line = "a" + " " * 100_000 + "b" + " " * 100_000
+    rows = spark.createDataFrame([(line, line.replace(" ", "--"))], "one string, two string")
+    began = time.monotonic()
+    sizes = rows.select(F.size(split_fields("one", " ")).alias("a"), F.size(split_fields("two", "--")).alias("b")).first()
+    assert tuple(sizes) == (100_001, 100_001) and time.monotonic() - began < 20

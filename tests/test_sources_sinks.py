@@ -162,3 +162,12 @@ def test_roster_files_with_line_numbers(spark, scratch):
     assert good == [(1, "CS\r"), (2, "MA"), (4, "MA")]
     bad = sorted((os.path.basename(r.path), r.line_no) for r in students.malformed_roster(lines).collect())
     assert bad == [("a.csv", 1), ("a.csv", 3), ("c.csv", 1), ("c.csv", 2)]
+
+
+def test_strict_roster_fails_under_every_action(spark):
+    from eddy.operators.students import strict_roster
+
+    lines = spark.createDataFrame([(1, "f.csv", 1, "1,Ann,F,20,MA"), (2, "f.csv", 2, "broken")], "line_id long, path string, line_no int, line string")
+    for action in (lambda d: d.count(), lambda d: d.select("id").collect()):
+        with pytest.raises(Exception, match="f.csv:2"):
+            action(strict_roster(lines))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from eddy.operators import changelog
@@ -32,7 +33,7 @@ def _vehicle_source(folder, trace, start=0):
 def test_allowed_lateness_revises_and_drops(spark, scratch):
     src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
     _vehicle_source(src, LATE_TRACE)
-    vehicles.vehicle_lateness_job(spark, src, work)
+    vehicles.vehicle_lateness_job(spark, src, work, end_input=True)
     emitted = spark.read.parquet(os.path.join(work, "out"))
     cols = ["car_kind", "window_start", "revision", "n_rows", "first_time", "last_time", "car_sum"]
     assert _rows(emitted, cols) == sorted([
@@ -72,7 +73,7 @@ def test_allowed_lateness_survives_restart(spark, scratch):
 def test_final_window_stream_emits_once(spark, scratch):
     src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
     _vehicle_source(src, LATE_TRACE)
-    out = vehicles.vehicle_final_job(spark, src, work)
+    out = vehicles.vehicle_final_job(spark, src, work, end_input=True)
     rows = _rows(out, ["car_kind", "window_start", "n_rows", "car_sum"])
     # With an 8.5 s watermark the suv rows at 500 and 2500 still count. The
     # van row at 3000 trails 12000 by 9 s, is late, and is dropped on arrival.
@@ -96,7 +97,7 @@ def _order_source(folder):
 def test_order_tumble_stream(spark, scratch):
     src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
     _order_source(src)
-    out = orders.order_window_job(spark, src, work, "tumble")
+    out = orders.order_window_job(spark, src, work, "tumble", end_input=True)
     rows = _rows(out, ["user_id", "product", "w_start", "sum_amount"])
     # The order stamped 2000 arrives after the watermark passed 18500: its
     # window [0, 10 s) is closed, so it is dropped. The replayed copy counts once.
@@ -107,10 +108,10 @@ def test_order_tumble_stream(spark, scratch):
 def test_order_session_and_hop_streams(spark, scratch):
     src = os.path.join(scratch, "src")
     _order_source(src)
-    sess = orders.order_window_job(spark, src, os.path.join(scratch, "s"), "session")
+    sess = orders.order_window_job(spark, src, os.path.join(scratch, "s"), "session", end_input=True)
     assert _rows(sess, ["user_id", "w_start", "w_end", "sum_amount"]) == sorted([
         (1, at(1000), at(34000), 11), (1, at(34001), at(46001), 4), (2, at(1100), at(13100), 7)])
-    hop = orders.order_window_job(spark, src, os.path.join(scratch, "h"), "hop")
+    hop = orders.order_window_job(spark, src, os.path.join(scratch, "h"), "hop", end_input=True)
     total = hop.agg(F.sum("sum_amount")).first()[0]
     assert total == 2 * (2 + 7 + 3 + 5 + 1 + 4)
 
@@ -118,7 +119,7 @@ def test_order_session_and_hop_streams(spark, scratch):
 def test_report_stream_messages_are_adds(spark, scratch):
     src = os.path.join(scratch, "src")
     _order_source(src)
-    out = orders.order_report_job(spark, src, os.path.join(scratch, "w"))
+    out = orders.order_report_job(spark, src, os.path.join(scratch, "w"), end_input=True)
     rows = out.where(F.col("user_id") == 2).collect()
     assert [r.is_add for r in out.collect()] == [True] * out.count()
     assert rows[0].line == "user:2  product:ink   amount:7    wStart:2024-01-01 00:00:00.0"
@@ -180,10 +181,10 @@ def test_sliding_windows(spark, scratch):
     src = os.path.join(scratch, "src")
     write_batch(src, 0, [line_record(0, 0, "a b")], LINE_COLUMNS)
     write_batch(src, 1, [line_record(1, 3000, "b c c")], LINE_COLUMNS)
-    totals = words.sliding_total_job(spark, src, os.path.join(scratch, "t"))
+    totals = words.sliding_total_job(spark, src, os.path.join(scratch, "t"), end_input=True)
     assert _rows(totals, ["window_start", "first_word", "total"]) == [
         (at(-4000), "a", 2), (at(-2000), "a", 2), (at(0), "a", 5), (at(2000), "b", 3)]
-    counts = words.sliding_count_job(spark, src, os.path.join(scratch, "c"))
+    counts = words.sliding_count_job(spark, src, os.path.join(scratch, "c"), end_input=True)
     per_window = {r.window_start: r.n for r in counts.groupBy("window_start").agg(F.sum("cnt").alias("n")).collect()}
     assert per_window == {at(-4000): 2, at(-2000): 2, at(0): 5, at(2000): 3}
 
@@ -194,7 +195,7 @@ def test_order_stream_restart_matches_one_run(spark, scratch):
 
     full, part = os.path.join(scratch, "full"), os.path.join(scratch, "part")
     _order_source(full)
-    one_run = orders.order_window_job(spark, full, os.path.join(scratch, "one"), "tumble")
+    one_run = orders.order_window_job(spark, full, os.path.join(scratch, "one"), "tumble", end_input=True)
     # The same input, fed in two runs of one query that stops in between.
     work = os.path.join(scratch, "two")
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "checkpoint")
@@ -244,3 +245,15 @@ def test_running_count_restart(spark, scratch):
     write_batch(src, 7, [line_record(50, 9000, "b c  ")], LINE_COLUMNS)
     again = words.running_count_job(spark, src, work)
     assert _rows(again, ["word", "cnt"]) == [("a", 2), ("b", 2), ("c", 1)]
+
+
+def test_jobs_resume_until_their_input_is_ended(spark, scratch):
+    src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
+    _vehicle_source(src, [("suv", 0, 1), ("suv", 60_000, 2)])
+    first = vehicles.vehicle_final_job(spark, src, work)
+    assert _rows(first, ["window_start", "car_sum"]) == [(at(0), 1)]
+    _vehicle_source(src, [("suv", 90_000, 4)], start=2)
+    both = vehicles.vehicle_final_job(spark, src, work, end_input=True)
+    assert _rows(both, ["window_start", "car_sum"]) == [(at(0), 1), (at(60_000), 2), (at(90_000), 4)]
+    with pytest.raises(RuntimeError, match="ended"):
+        vehicles.vehicle_final_job(spark, src, work)
