@@ -22,8 +22,6 @@ ORDER_KEYS = ("user_id", "product")
 TUMBLE = "10 seconds"
 HOP_SIZE, HOP_SLIDE = "10 seconds", "5 seconds"
 SESSION_GAP = "12 seconds"
-# Event-time span over which batch sessions are first built per key.
-SESSION_BUCKET = "1 hour"
 
 REPORT_TIME = "yyyy-MM-dd HH:mm:ss.S"
 
@@ -99,43 +97,28 @@ def hop_totals(orders: DataFrame, size: str = HOP_SIZE, slide: str = HOP_SLIDE)
                     "sum_amount"))
 
 
-def _sessionise(rows: DataFrame, keys: list[str], start: str, end: str, gap_us: Column) -> DataFrame:
-    """Number the sessions of ``rows`` (intervals [start, end] per key): a new
-    session begins where an interval starts more than the gap after the
-    previous one ends. Adds ``sid``."""
-    by_time = Window.partitionBy(*keys).orderBy(start)
-    prev_end = F.lag(end).over(by_time)
-    begins = (prev_end.isNull() | (F.unix_micros(start) - F.unix_micros(prev_end) > gap_us)).cast("int")
-    return rows.withColumn("_begins", begins).withColumn(
-        "sid", F.sum("_begins").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-
-
-def session_totals(orders: DataFrame, gap: str = SESSION_GAP, bucket: str = SESSION_BUCKET) -> DataFrame:
+def session_totals(orders: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     """Sum of amount per user, product and session. A session runs from its
     first order to its last order plus the gap; an order at most ``gap``
     after the previous one joins it.
     Columns: user_id, product, w_start, w_end, sum_amount.
 
-    Batch input is sessionised in two passes so that one very busy (user,
-    product) pair is not sorted in a single task: first within each key and
-    ``bucket`` of event time (a busy key spreads over its buckets), giving
-    partial sessions; then the partial sessions of each key, far fewer rows,
-    are merged where they are at most ``gap`` apart across bucket edges."""
+    Orders of a key within one gap-long stretch of time always share a session.
+    Batch input is therefore summed up by key and stretch first, partly before
+    the shuffle; only one row for each stretch is then put in order and merged,
+    so no task sorts the orders of a busy (user, product) pair."""
     if not orders.isStreaming:
-        gap_us = F.lit(duration_us(gap))
-        keys = list(ORDER_KEYS)
-        us = F.unix_micros("event_time")
-        timed = orders.select(*keys, "event_time", "amount",
-                              (us - F.pmod(us, F.lit(duration_us(bucket)))).alias("_bucket"))
-        inner = _sessionise(timed, keys + ["_bucket"], "event_time", "event_time", gap_us)
-        parts = (inner.groupBy(*keys, "_bucket", "sid")
-                 .agg(F.min("event_time").alias("p_start"), F.max("event_time").alias("p_end"),
-                      F.sum("amount").alias("p_sum")))
-        merged = _sessionise(parts, keys, "p_start", "p_end", gap_us)
-        return (merged.groupBy(*keys, "sid")
-                .agg(F.min("p_start").alias("w_start"),
-                     F.timestamp_micros(F.unix_micros(F.max("p_end")) + gap_us).alias("w_end"),
-                     F.sum("p_sum").cast("bigint").alias("sum_amount"))
+        gap_us, keys = F.lit(duration_us(gap)), list(ORDER_KEYS)
+        stretches = (orders.groupBy(*keys, tumbling_start("event_time", gap).alias("stretch"))
+                     .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.sum("amount").alias("amount")))
+        by_time = Window.partitionBy(*keys).orderBy("stretch")
+        pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(by_time))
+        sessions = (stretches.withColumn("begins", F.coalesce(pause > gap_us, F.lit(True)).cast("int"))
+                    .withColumn("session", F.sum("begins").over(by_time)))
+        return (sessions.groupBy(*keys, "session")
+                .agg(F.min("first").alias("w_start"),
+                     F.timestamp_micros(F.unix_micros(F.max("last")) + gap_us).alias("w_end"),
+                     F.sum("amount").cast("bigint").alias("sum_amount"))
                 .select(*keys, "w_start", "w_end", "sum_amount"))
     return (orders.groupBy(*ORDER_KEYS, F.session_window("event_time", gap).alias("w"))
             .agg(F.sum("amount").cast("bigint").alias("sum_amount"))
@@ -168,3 +151,39 @@ def amount_by_user(orders: DataFrame) -> DataFrame:
 def count_by_product(orders: DataFrame) -> DataFrame:
     """Number of orders per product: product, n_orders."""
     return orders.groupBy("product").agg(F.count(F.lit(1)).alias("n_orders"))
+
+
+def spend_by_occupation(orders: DataFrame, users: DataFrame) -> DataFrame:
+    """Orders, buyers and amount per occupation of the buyer.
+
+    A user's occupation is the only one among their profile rows; without a
+    profile, or with several different occupations, it is null. Orders are
+    summed up by user before the join, so neither a busy user nor repeated
+    profile rows multiply them.
+    Columns: occupation, n_orders, n_users, total_amount."""
+    spent = orders.groupBy("user_id").agg(F.count("*").alias("orders"), F.sum("amount").alias("amount"))
+    jobs = (users.select("user_id", "occupation").where("user_id IS NOT NULL AND occupation IS NOT NULL").distinct()
+            .groupBy("user_id").agg(F.count("*").alias("jobs"), F.min("occupation").alias("occupation")).where("jobs = 1"))
+    return (spent.join(jobs, "user_id", "left").groupBy("occupation")
+            .agg(F.sum("orders").alias("n_orders"), F.count("user_id").alias("n_users"), F.sum("amount").alias("total_amount")))
+
+
+def lateness_profile(orders: DataFrame, stretch: str = "1 minute") -> DataFrame:
+    """How many orders arrive how many whole seconds late, to choose a watermark
+    delay by. An order is as late as its event time lies behind the greatest one
+    that arrived before it (broker time, partition, offset).
+    Columns: late_s, n_orders, total_amount.
+
+    The greatest earlier event time is found within stretches of arrival time
+    in parallel; only one row for each stretch, whatever the number of orders,
+    is put in order as a whole."""
+    arrival = ["kafka_ts", "kafka_partition", "kafka_offset"]
+    timed = orders.select(*arrival, "amount", F.unix_micros("event_time").alias("time"), tumbling_start("kafka_ts", stretch).alias("stretch"))
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    greatest = (timed.groupBy("stretch").agg(F.max("time").alias("top"))
+                .select("stretch", F.max("top").over(before(Window.orderBy("stretch"))).alias("earlier")))
+    within = F.max("time").over(before(Window.partitionBy("stretch").orderBy(*arrival)))
+    behind = timed.withColumn("within", within).join(greatest, "stretch").select(
+        "amount", F.greatest("within", "earlier", "time").alias("top"), "time")
+    return (behind.groupBy(F.expr("(top - time) div 1000000").alias("late_s"))
+            .agg(F.count("*").alias("n_orders"), F.sum("amount").alias("total_amount")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -12,6 +12,10 @@ from eddy.functions.time import tumbling_start
 USER_COLUMNS = ("user_id", "gender", "age", "occupation", "zipcode")
 ACCESS_LOG_SCHEMA = StructType([StructField(n, StringType(), True)
                                 for n in ("id", "user_id", "user_ip", "log_time", "user_nm")])
+# The forms of times in the access log.
+EPOCH_FIELD = r"\A[0-9]{13}\z"
+DASHED_FIELD = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z)\z"
+SLASHED_FIELD = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4}):([0-9]{2}:[0-9]{2}:[0-9]{2}) \+0000\z"
 
 
 def occupation_counts(users: DataFrame) -> DataFrame:
@@ -37,6 +41,28 @@ def two_space_line(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
     return df.withColumn("line", join_fields("  ", *cols))
 
 
+def log_time(c: str) -> Column:
+    """The UTC time that an access log field states: ``yyyy-MM-dd HH:mm:ss``,
+    ``yyyy-MM-ddTHH:mm:ss.SSSZ``, ``dd/MM/yyyy:HH:mm:ss +0000`` or epoch
+    milliseconds in 13 digits. Null for other text and for dates that do not
+    exist."""
+    text = F.col(c)
+    return (F.when(text.rlike(EPOCH_FIELD), F.timestamp_millis(F.when(text.rlike(EPOCH_FIELD), text).cast("bigint")))
+            .when(text.rlike(SLASHED_FIELD), F.regexp_replace(text, SLASHED_FIELD, "$3-$2-$1 $4").try_cast("timestamp"))
+            .when(text.rlike(DASHED_FIELD), text.try_cast("timestamp")))
+
+
+def hourly_traffic(log: DataFrame) -> DataFrame:
+    """Requests and distinct users per hour; requests without a readable time
+    come under a null hour. Copies of a request count once, and ``''`` and
+    ``-`` are no users. Summed up by hour and user first, so that neither a
+    busy hour nor a busy user is one task's work.
+    Columns: hour, n_requests, n_users."""
+    requests = log.select("id", "user_id", "log_time").distinct()
+    by_user = requests.groupBy(tumbling_start(log_time("log_time"), "1 hour").alias("hour"), "user_id").agg(F.count("*").alias("n"))
+    return by_user.groupBy("hour").agg(F.sum("n").alias("n_requests"), F.count_if(~F.col("user_id").isin("", "-")).alias("n_users"))
+
+
 def access_log_lines(log: DataFrame) -> DataFrame:
     """Render every access log record as ``Users(id,user_id,user_ip,log_time,user_nm)``,
     after conforming it to the five-string schema."""

@@ -11,7 +11,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("order_feed", "vehicle_feed", "text_lines", "student_csv", "student_db", "user_profiles",
-          "access_log", "billing_readings", "word_changes")
+          "access_log", "billing_readings", "word_changes", "flash_order_feed", "rush_feed")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
