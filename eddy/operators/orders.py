@@ -26,7 +26,9 @@ SESSION_GAP = "12 seconds"
 REPORT_TIME = "yyyy-MM-dd HH:mm:ss.S"
 
 
-def _with_parsed(feed: DataFrame) -> DataFrame:
+def with_orders(feed: DataFrame) -> DataFrame:
+    """Topic records with the order they state as ``o``; ``o.ok`` is false for
+    malformed ones."""
     pieces = compute_once(feed, (*RECORD_KEY, "kafka_ts", "value"), order_message_pieces("value"))
     return pieces.select(*RECORD_KEY, "kafka_ts", "value", order_from_pieces("kafka_ts").alias("o"))
 
@@ -37,7 +39,7 @@ def orders_of(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     Columns: kafka_partition, kafka_offset, user_id, product, amount,
     event_time (plus ``topic`` and ``kafka_ts`` for the streaming jobs, which
     select what they need)."""
-    parsed = (_with_parsed(feed).where(F.col("o.ok"))
+    parsed = (with_orders(feed).where(F.col("o.ok"))
               .select(*RECORD_KEY, "kafka_ts", "o.user_id", "o.product", "o.amount", "o.event_time"))
     return distinct_records(parsed) if dedupe else parsed
 
@@ -50,7 +52,7 @@ def parse_orders(feed: DataFrame) -> DataFrame:
 def malformed_orders(feed: DataFrame) -> DataFrame:
     """Records that are not orders: kafka_partition, kafka_offset, kafka_ts
     and the value as stored, one row per record."""
-    bad = (_with_parsed(feed).where(~F.col("o.ok"))
+    bad = (with_orders(feed).where(~F.col("o.ok"))
            .select(*RECORD_KEY, "kafka_ts", "value"))
     return distinct_records(bad).select("kafka_partition", "kafka_offset", "kafka_ts", "value")
 
@@ -65,7 +67,7 @@ def strict_orders(feed: DataFrame) -> DataFrame:
         F.lit(" partition "), text_or_null("kafka_partition"),
         F.lit(" offset "), text_or_null("kafka_offset")))
     # In a filter, since column pruning would drop an unused checked column.
-    checked = _with_parsed(feed).where(F.when(o["ok"], F.lit(True)).otherwise(failure.cast("boolean")))
+    checked = with_orders(feed).where(F.when(o["ok"], F.lit(True)).otherwise(failure.cast("boolean")))
     rows = checked.select(*RECORD_KEY, "o.user_id", "o.product", "o.amount", "o.event_time")
     return distinct_records(rows).select(*ORDER_COLUMNS)
 

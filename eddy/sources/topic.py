@@ -4,7 +4,7 @@ Jobs consume topic records with the columns ``topic``, ``kafka_partition``,
 ``kafka_offset``, ``kafka_ts`` (broker time, i.e. arrival), ``msg_key`` and
 ``value`` (text). ``read_kafka`` reads them from a broker through Spark's
 Kafka source; ``read_topic_replay`` reads the same records from a folder of
-Parquet files (a recorded topic), one file per micro-batch in file order.
+Parquet files (a recorded topic).
 Offsets of both live in the streaming checkpoint, so a restarted job resumes
 where it stopped.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 TOPIC_SCHEMA = ("topic STRING, kafka_partition INT, kafka_offset BIGINT, kafka_ts TIMESTAMP, "
                 "msg_key STRING, value STRING")
@@ -50,8 +51,13 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 
 def read_topic_replay(spark: SparkSession, folder: str, schema: str = TOPIC_SCHEMA,
-                      files_per_batch: int = 1) -> DataFrame:
-    """Stream recorded topic records from Parquet files in ``folder``; each
-    micro-batch takes the next ``files_per_batch`` files by modification time."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+                      files_per_batch: int | None = None) -> DataFrame:
+    """Stream recorded topic records from Parquet files in ``folder``. A
+    micro-batch takes all new files, or at most the next ``files_per_batch`` by
+    modification time."""
+    return limited(spark.readStream.schema(schema), files_per_batch).parquet(folder)
+
+
+def limited(reader: DataStreamReader, files_per_batch: int | None) -> DataStreamReader:
+    """A file stream with at most so many files in a micro-batch, if given."""
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -7,9 +7,9 @@ kafka_partition, kafka_offset)``:
 - copies inside one micro-batch collapse with ``dropDuplicates``;
 - copies of records stored by earlier batches (replays, or a batch that ran
   again after a failure) are removed with an anti-join against the stored
-  table, restricted to the offset range of this batch in each topic
-  partition. The range filter prunes partitions and Parquet row groups, so a
-  batch reads only the recent slice of the archive, not all of it.
+  table. That is also partitioned by blocks of offsets, and only the blocks
+  that this batch has records of are read: usually the newest, and for the
+  replay of an old record its own, not all since.
 
 No streaming state is kept, so nothing grows with the topic except the table
 itself, and restarts resume from the checkpointed source offsets.
@@ -29,10 +29,17 @@ from eddy.sources.topic import TOPIC_SCHEMA, read_topic_replay
 from eddy.streaming.runner import per_batch, run_until_done
 
 
+# Offsets that share a partition folder of the archive.
+BLOCK = 10_000_000
+BLOCK_OF = f"kafka_offset div {BLOCK}"
+
+
 def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -41,24 +48,21 @@ def append_new_records(batch: DataFrame, path: str, schema: str) -> None:
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(list(RECORD_KEY)).persist()
     try:
-        # One row per topic partition in the batch: bounded by the topic's
-        # partition count, not by the data.
-        ranges = (fresh.groupBy("topic", "kafka_partition")
-                  .agg(F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi"))
-                  .collect())
-        if not ranges:
+        # A few rows for each topic partition, however large the batch.
+        blocks = (fresh.groupBy("topic", "kafka_partition").agg(F.collect_set(F.expr(BLOCK_OF)).alias("blocks")).collect())
+        if not blocks:
             return
-        stored = _stored(spark, path, schema)
+        stored = _stored(spark, path, f"{schema}, block BIGINT")
         if stored is not None:
             conds = [(F.col("topic") == r["topic"]) & (F.col("kafka_partition") == r["kafka_partition"])
-                     & F.col("kafka_offset").between(r["lo"], r["hi"]) for r in ranges]
+                     & F.col("block").isin(r["blocks"]) for r in blocks]
             seen = stored.where(reduce(lambda a, b: a | b, conds)).select(*RECORD_KEY)
             fresh_rows = fresh.join(seen, list(RECORD_KEY), "left_anti")
         else:
             fresh_rows = fresh
         cols = [c.split()[0] for c in schema.split(", ")]
-        (fresh_rows.select(*cols).write.mode("append")
-         .partitionBy("topic", "kafka_partition").parquet(path))
+        (fresh_rows.select(*cols, F.expr(BLOCK_OF).alias("block")).write.mode("append")
+         .partitionBy("topic", "kafka_partition", "block").parquet(path))
     finally:
         fresh.unpersist()
 
@@ -73,9 +77,9 @@ def archive_stream(records: DataFrame, path: str, checkpoint: str, schema: str =
 
 
 def archive_job(spark: SparkSession, source: str, work: str, schema: str = TOPIC_SCHEMA,
-                name: str = "topic_archive") -> DataFrame:
+                name: str = "topic_archive", files_per_batch: int | None = None) -> DataFrame:
     """Land a recorded topic folder in ``<work>/archive``; returns the archive."""
     path, ckpt = os.path.join(work, "archive"), os.path.join(work, "checkpoint")
-    run_until_done(archive_stream(read_topic_replay(spark, source, schema), path, ckpt, schema, name))
+    run_until_done(archive_stream(read_topic_replay(spark, source, schema, files_per_batch), path, ckpt, schema, name))
     cols = [c.split()[0] for c in schema.split(", ")]
     return spark.read.schema(schema).parquet(path).select(*cols)

@@ -56,14 +56,16 @@ def report_stream(records: DataFrame, end: EndOfInput | None = None) -> DataFram
         F.lit(True).alias("is_add"), "user_id", "product", "w_start", "sum_amount", "line")
 
 
-def order_window_job(spark: SparkSession, source: str, work: str, kind: str, end_input: bool = False) -> DataFrame:
+def order_window_job(spark: SparkSession, source: str, work: str, kind: str, end_input: bool = False,
+                     files_per_batch: int | None = None) -> DataFrame:
     """Window totals of a recorded order topic (``kind``: tumble, hop, session);
     see ``run_recorded`` for resuming and ending the input."""
-    return run_recorded(spark, lambda end: window_totals_stream(read_topic_replay(spark, source), kind, end), work,
+    return run_recorded(spark, lambda end: window_totals_stream(read_topic_replay(spark, source, files_per_batch=files_per_batch), kind, end), work,
                         f"order_{kind}_stream", end_input)
 
 
-def order_report_job(spark: SparkSession, source: str, work: str, end_input: bool = False) -> DataFrame:
+def order_report_job(spark: SparkSession, source: str, work: str, end_input: bool = False,
+                     files_per_batch: int | None = None) -> DataFrame:
     """Report-line change messages of a recorded order topic."""
-    return run_recorded(spark, lambda end: report_stream(read_topic_replay(spark, source), end), work,
+    return run_recorded(spark, lambda end: report_stream(read_topic_replay(spark, source, files_per_batch=files_per_batch), end), work,
                         "order_window_stream_report", end_input)

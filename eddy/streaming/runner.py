@@ -20,7 +20,7 @@ import datetime as dt
 import os
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -152,18 +152,15 @@ def overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
-def batch_seq_base(batch_id: int, partition_bits: int = 13, row_bits: int = 26) -> Column:
-    """An even, unique, increasing number per row of a micro-batch: batch id,
-    then the partition, then the row within it. A row that turns into a
-    retract/add pair uses ``base`` for the retract and ``base + 1`` for the add.
-
-    Bit budget: 2^23 batches, 2^13 partitions, 2^26 rows per partition; a
-    row beyond the budget fails the batch rather than reuse a number."""
-    mid = F.monotonically_increasing_id()
-    pid = F.spark_partition_id().cast("bigint")
-    row = mid - F.shiftleft(pid, 33)
-    limit_ok = (pid < F.lit(1 << partition_bits)) & (row < F.lit(1 << row_bits))
-    packed = (F.shiftleft(F.lit(batch_id).cast("bigint"), partition_bits + row_bits + 1)
-              + F.shiftleft(pid, row_bits + 1) + F.shiftleft(row, 1))
-    return F.when(limit_ok, packed).otherwise(
-        F.raise_error(F.lit("micro-batch too large for its sequence numbers")).cast("bigint"))
+def numbered_on(rows: DataFrame, start: int, name: str = "seq") -> DataFrame:
+    """Number all rows from ``start`` without gaps. The rows must give the same
+    order when computed again, as persisted ones do; only the number of rows of
+    each partition is gathered."""
+    part = F.spark_partition_id()
+    before, total = [], start
+    for _, n in sorted(rows.groupBy(part.alias("part")).count().collect()):
+        before.append((_, total))
+        total += n
+    offsets = rows.sparkSession.createDataFrame(before, "part INT, before BIGINT")
+    placed = rows.withColumn("part", part).withColumn("row", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1))
+    return placed.join(F.broadcast(offsets), "part").select(*rows.columns, (F.col("row") + F.col("before")).alias(name))

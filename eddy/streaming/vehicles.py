@@ -202,15 +202,17 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
     return latest.select("car_kind", "window_start", "r.*")
 
 
-def _run(spark: SparkSession, build, source: str, work: str, name: str, end_input: bool) -> DataFrame:
-    return run_recorded(spark, lambda end: build(read_topic_replay(spark, source, VEHICLE_TOPIC_SCHEMA), end), work, name, end_input)
+def _run(spark: SparkSession, build, source: str, work: str, name: str, end_input: bool, files_per_batch: int | None) -> DataFrame:
+    return run_recorded(spark, lambda end: build(read_topic_replay(spark, source, VEHICLE_TOPIC_SCHEMA, files_per_batch), end), work, name, end_input)
 
 
-def vehicle_lateness_job(spark: SparkSession, source: str, work: str, end_input: bool = False) -> DataFrame:
+def vehicle_lateness_job(spark: SparkSession, source: str, work: str, end_input: bool = False,
+                         files_per_batch: int | None = None) -> DataFrame:
     """Run the lateness job over a recorded vehicle topic; latest revisions."""
-    return latest_revisions(_run(spark, lateness_stream, source, work, "vehicle_lateness_stream", end_input))
+    return latest_revisions(_run(spark, lateness_stream, source, work, "vehicle_lateness_stream", end_input, files_per_batch))
 
 
-def vehicle_final_job(spark: SparkSession, source: str, work: str, end_input: bool = False) -> DataFrame:
+def vehicle_final_job(spark: SparkSession, source: str, work: str, end_input: bool = False,
+                         files_per_batch: int | None = None) -> DataFrame:
     """Run the final-only window job over a recorded vehicle topic."""
-    return _run(spark, final_windows_stream, source, work, "vehicle_window_final_stream", end_input)
+    return _run(spark, final_windows_stream, source, work, "vehicle_window_final_stream", end_input, files_per_batch)

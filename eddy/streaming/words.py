@@ -27,9 +27,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from eddy.functions.text import split_tokens
 from eddy.operators import changelog, words
 from eddy.session import ship_package
+from eddy.sources.topic import read_topic_replay
 from eddy.streaming.runner import (
     EndOfInput,
-    batch_seq_base,
+    numbered_on,
     overwrite_batch,
     per_batch,
     run_recorded,
@@ -44,11 +45,10 @@ CHANGE_SCHEMA = "word STRING, old_cnt BIGINT, new_cnt BIGINT"
 WORD_BUCKETS = 256
 
 
-def read_line_replay(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream recorded text lines (Parquet, ``LINE_SCHEMA``) from a folder,
-    the next ``files_per_batch`` files per micro-batch."""
-    return (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+def read_line_replay(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream recorded text lines (Parquet, ``LINE_SCHEMA``) from a folder: all
+    new files in one micro-batch, or at most ``files_per_batch``."""
+    return read_topic_replay(spark, folder, LINE_SCHEMA, files_per_batch)
 
 
 def running_counts(lines: DataFrame) -> DataFrame:
@@ -105,16 +105,24 @@ def count_changes(lines: DataFrame, buckets: int = WORD_BUCKETS) -> DataFrame:
         _carry_counts, CHANGE_SCHEMA, "counts BINARY", "append", GroupStateTimeout.NoTimeout)
 
 
-def changes_to_messages(changes: DataFrame, batch_id: int) -> DataFrame:
-    """Expand (word, old_cnt, new_cnt) into add/retract messages with ``seq``:
-    the retraction of the old count (if any) just before the add of the new."""
-    base = changes.select("word", "old_cnt", "new_cnt", batch_seq_base(batch_id).alias("base"))
-    msgs = base.select("word", "base", F.explode(F.array(
+def changes_to_messages(changes: DataFrame, start: int) -> DataFrame:
+    """Expand (word, old_cnt, new_cnt) into add/retract messages, numbered by
+    ``seq`` from ``start``: the retraction of the old count (if any) comes just
+    before the add of the new. ``changes`` must be persisted."""
+    return numbered_on(changes, 0, "pair").select("word", "pair", F.explode(F.array(
         F.struct(F.lit(False).alias("is_add"), F.col("old_cnt").alias("cnt")),
-        F.struct(F.lit(True).alias("is_add"), F.col("new_cnt").alias("cnt")))).alias("m"))
-    return (msgs.where(F.col("m.cnt").isNotNull())
-            .select((F.col("base") + F.col("m.is_add").cast("bigint")).alias("seq"),
-                    "m.is_add", "word", "m.cnt"))
+        F.struct(F.lit(True).alias("is_add"), F.col("new_cnt").alias("cnt")))).alias("m")).where("m.cnt IS NOT NULL").select(
+        (start + 2 * F.col("pair") + F.col("m.is_add").cast("bigint")).alias("seq"), "m.is_add", "word", "m.cnt")
+
+
+def next_seq(spark: SparkSession, path: str, batch_id: int) -> int:
+    """The first free number after the messages of earlier micro-batches. Reads
+    the numbers of the last of them only."""
+    if batch_id == 0:
+        return 0
+    before = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+    last = before.agg(F.max("batch_id")).first()[0]
+    return 0 if last is None else before.where(F.col("batch_id") == last).agg(F.max("seq")).first()[0] + 1
 
 
 def sliding_totals_stream(lines: DataFrame, end: EndOfInput | None = None) -> DataFrame:
@@ -133,7 +141,7 @@ def _paths(work: str) -> tuple[str, str]:
     return os.path.join(work, "out"), os.path.join(work, "checkpoint")
 
 
-def running_count_job(spark: SparkSession, source: str, work: str) -> DataFrame:
+def running_count_job(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     """Run the running count over a recorded line folder. Every micro-batch
     appends its changed counts (partition ``batch_id``, replaced if the batch
     runs again); the result is each word's latest count."""
@@ -142,40 +150,42 @@ def running_count_job(spark: SparkSession, source: str, work: str) -> DataFrame:
     def sink(batch: DataFrame, batch_id: int) -> None:
         overwrite_batch(batch, out, batch_id)
 
-    run_until_done(per_batch(running_counts(read_line_replay(spark, source)), sink, ckpt,
+    run_until_done(per_batch(running_counts(read_line_replay(spark, source, files_per_batch)), sink, ckpt,
                              "update", "running_word_count_stream"))
     updates = spark.read.parquet(out)
     return updates.groupBy("word").agg(F.max("cnt").alias("cnt"))
 
 
-def changelog_job(spark: SparkSession, source: str, work: str) -> DataFrame:
+def changelog_job(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     """Run the changelog over a recorded line folder; returns all messages."""
     out, ckpt = _paths(work)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        overwrite_batch(changes_to_messages(batch, batch_id), out, batch_id)
+        changes = batch.persist()
+        overwrite_batch(changes_to_messages(changes, next_seq(spark, out, batch_id)), out, batch_id)
+        changes.unpersist()
 
-    run_until_done(per_batch(count_changes(read_line_replay(spark, source)), sink, ckpt,
+    run_until_done(per_batch(count_changes(read_line_replay(spark, source, files_per_batch)), sink, ckpt,
                              "append", "word_count_changelog"))
     return spark.read.parquet(out).select("seq", "is_add", "word", "cnt")
 
 
-def retract_sink_job(spark: SparkSession, source: str, work: str) -> DataFrame:
+def retract_sink_job(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     """Whole continuous word count: changelog appended to a table, and the
     current (word, cnt) set materialised from it."""
-    return changelog.apply_retractions(changelog_job(spark, source, work))
+    return changelog.apply_retractions(changelog_job(spark, source, work, files_per_batch))
 
 
-def _windowed(spark: SparkSession, build, source: str, work: str, name: str, end_input: bool) -> DataFrame:
+def _windowed(spark: SparkSession, build, source: str, work: str, name: str, end_input: bool, files_per_batch: int | None) -> DataFrame:
     # The control record is an empty line, so token filters let it through.
-    return run_recorded(spark, lambda end: build(read_line_replay(spark, source), end), work, name, end_input, "arrival", {"value": ""})
+    return run_recorded(spark, lambda end: build(read_line_replay(spark, source, files_per_batch), end), work, name, end_input, "arrival", {"value": ""})
 
 
-def sliding_total_job(spark: SparkSession, source: str, work: str, end_input: bool = False) -> DataFrame:
+def sliding_total_job(spark: SparkSession, source: str, work: str, end_input: bool = False, files_per_batch: int | None = None) -> DataFrame:
     """Unkeyed sliding totals over a recorded line folder."""
-    return _windowed(spark, sliding_totals_stream, source, work, "sliding_word_total_stream", end_input)
+    return _windowed(spark, sliding_totals_stream, source, work, "sliding_word_total_stream", end_input, files_per_batch)
 
 
-def sliding_count_job(spark: SparkSession, source: str, work: str, end_input: bool = False) -> DataFrame:
+def sliding_count_job(spark: SparkSession, source: str, work: str, end_input: bool = False, files_per_batch: int | None = None) -> DataFrame:
     """Per-word sliding counts over a recorded line folder."""
-    return _windowed(spark, sliding_counts_stream, source, work, "sliding_word_count_stream", end_input)
+    return _windowed(spark, sliding_counts_stream, source, work, "sliding_word_count_stream", end_input, files_per_batch)

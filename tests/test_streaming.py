@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from eddy.operators import changelog
-from eddy.streaming import archive, orders, vehicles, words
+from eddy.sources.topic import TOPIC_SCHEMA
+from eddy.streaming import accounts, archive, boards, orders, vehicles, words
 from streams import (
     LINE_COLUMNS, TOPIC_COLUMNS, VEHICLE_COLUMNS, at, epoch_ms, line_record, order_record,
     vehicle_record, write_batch,
@@ -33,7 +34,7 @@ def _vehicle_source(folder, trace, start=0):
 def test_allowed_lateness_revises_and_drops(spark, scratch):
     src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
     _vehicle_source(src, LATE_TRACE)
-    vehicles.vehicle_lateness_job(spark, src, work, end_input=True)
+    vehicles.vehicle_lateness_job(spark, src, work, end_input=True, files_per_batch=1)
     emitted = spark.read.parquet(os.path.join(work, "out"))
     cols = ["car_kind", "window_start", "revision", "n_rows", "first_time", "last_time", "car_sum"]
     assert _rows(emitted, cols) == sorted([
@@ -56,7 +57,7 @@ def test_allowed_lateness_survives_restart(spark, scratch):
     _vehicle_source(src, LATE_TRACE[:5])
 
     def run():
-        stream = vehicles.lateness_stream(read_topic_replay(spark, src, VEHICLE_TOPIC_SCHEMA), end)
+        stream = vehicles.lateness_stream(read_topic_replay(spark, src, VEHICLE_TOPIC_SCHEMA, 1), end)
         run_until_done(write_append_table(stream, out, ckpt))
 
     run()
@@ -73,7 +74,7 @@ def test_allowed_lateness_survives_restart(spark, scratch):
 def test_final_window_stream_emits_once(spark, scratch):
     src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
     _vehicle_source(src, LATE_TRACE)
-    out = vehicles.vehicle_final_job(spark, src, work, end_input=True)
+    out = vehicles.vehicle_final_job(spark, src, work, end_input=True, files_per_batch=1)
     rows = _rows(out, ["car_kind", "window_start", "n_rows", "car_sum"])
     # With an 8.5 s watermark the suv rows at 500 and 2500 still count. The
     # van row at 3000 trails 12000 by 9 s, is late, and is dropped on arrival.
@@ -97,7 +98,7 @@ def _order_source(folder):
 def test_order_tumble_stream(spark, scratch):
     src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
     _order_source(src)
-    out = orders.order_window_job(spark, src, work, "tumble", end_input=True)
+    out = orders.order_window_job(spark, src, work, "tumble", end_input=True, files_per_batch=1)
     rows = _rows(out, ["user_id", "product", "w_start", "sum_amount"])
     # The order stamped 2000 arrives after the watermark passed 18500: its
     # window [0, 10 s) is closed, so it is dropped. The replayed copy counts once.
@@ -108,10 +109,10 @@ def test_order_tumble_stream(spark, scratch):
 def test_order_session_and_hop_streams(spark, scratch):
     src = os.path.join(scratch, "src")
     _order_source(src)
-    sess = orders.order_window_job(spark, src, os.path.join(scratch, "s"), "session", end_input=True)
+    sess = orders.order_window_job(spark, src, os.path.join(scratch, "s"), "session", end_input=True, files_per_batch=1)
     assert _rows(sess, ["user_id", "w_start", "w_end", "sum_amount"]) == sorted([
         (1, at(1000), at(34000), 11), (1, at(34001), at(46001), 4), (2, at(1100), at(13100), 7)])
-    hop = orders.order_window_job(spark, src, os.path.join(scratch, "h"), "hop", end_input=True)
+    hop = orders.order_window_job(spark, src, os.path.join(scratch, "h"), "hop", end_input=True, files_per_batch=1)
     total = hop.agg(F.sum("sum_amount")).first()[0]
     assert total == 2 * (2 + 7 + 3 + 5 + 1 + 4)
 
@@ -119,7 +120,7 @@ def test_order_session_and_hop_streams(spark, scratch):
 def test_report_stream_messages_are_adds(spark, scratch):
     src = os.path.join(scratch, "src")
     _order_source(src)
-    out = orders.order_report_job(spark, src, os.path.join(scratch, "w"), end_input=True)
+    out = orders.order_report_job(spark, src, os.path.join(scratch, "w"), end_input=True, files_per_batch=1)
     rows = out.where(F.col("user_id") == 2).collect()
     assert [r.is_add for r in out.collect()] == [True] * out.count()
     assert rows[0].line == "user:2  product:ink   amount:7    wStart:2024-01-01 00:00:00.0"
@@ -129,12 +130,12 @@ def test_archive_exactly_once_across_restarts(spark, scratch):
     src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
     write_batch(src, 0, [order_record(0, 1, "a"), order_record(1, 2, "b"), order_record(0, 1, "a")],
                 TOPIC_COLUMNS)
-    archive.archive_job(spark, src, work)
+    archive.archive_job(spark, src, work, files_per_batch=1)
     # A replay of offset 1 and a new record, then a retry with a new offset.
     write_batch(src, 1, [order_record(1, 2, "b"), order_record(2, 3, "c")], TOPIC_COLUMNS)
     write_batch(src, 2, [order_record(3, 4, "c", partition=0), order_record(0, 5, "z", partition=1)],
                 TOPIC_COLUMNS)
-    out = archive.archive_job(spark, src, work)
+    out = archive.archive_job(spark, src, work, files_per_batch=1)
     assert _rows(out, ["kafka_partition", "kafka_offset", "value"]) == [
         (0, 0, "a"), (0, 1, "b"), (0, 2, "c"), (0, 3, "c"), (1, 0, "z")]
 
@@ -152,7 +153,7 @@ def _line_source(folder, batches):
 def test_changelog_retracts_then_adds(spark, scratch):
     src = os.path.join(scratch, "src")
     _line_source(src, [["x x"], ["x y"]])
-    msgs = words.changelog_job(spark, src, os.path.join(scratch, "w")).orderBy("seq").collect()
+    msgs = words.changelog_job(spark, src, os.path.join(scratch, "w"), files_per_batch=1).orderBy("seq").collect()
     assert [(m.is_add, m.word, m.cnt) for m in msgs if m.word == "x"] == [
         (True, "x", 2), (False, "x", 2), (True, "x", 3)]
     assert [(m.is_add, m.word, m.cnt) for m in msgs if m.word == "y"] == [(True, "y", 1)]
@@ -163,8 +164,8 @@ def test_retract_sink_equals_word_count(spark, scratch):
     src = os.path.join(scratch, "src")
     texts = [["hello a", "hello"], ["b  hello", ""], ["   ", "a b c "]]
     _line_source(src, texts)
-    current = words.retract_sink_job(spark, src, os.path.join(scratch, "w"))
-    running = words.running_count_job(spark, src, os.path.join(scratch, "r"))
+    current = words.retract_sink_job(spark, src, os.path.join(scratch, "w"), files_per_batch=1)
+    running = words.running_count_job(spark, src, os.path.join(scratch, "r"), files_per_batch=1)
     expected = sorted([("hello", 3), ("a", 2), ("b", 2), ("c", 1), ("", 2)])
     assert _rows(current, ["word", "cnt"]) == expected
     assert _rows(running, ["word", "cnt"]) == expected
@@ -181,10 +182,10 @@ def test_sliding_windows(spark, scratch):
     src = os.path.join(scratch, "src")
     write_batch(src, 0, [line_record(0, 0, "a b")], LINE_COLUMNS)
     write_batch(src, 1, [line_record(1, 3000, "b c c")], LINE_COLUMNS)
-    totals = words.sliding_total_job(spark, src, os.path.join(scratch, "t"), end_input=True)
+    totals = words.sliding_total_job(spark, src, os.path.join(scratch, "t"), end_input=True, files_per_batch=1)
     assert _rows(totals, ["window_start", "first_word", "total"]) == [
         (at(-4000), "a", 2), (at(-2000), "a", 2), (at(0), "a", 5), (at(2000), "b", 3)]
-    counts = words.sliding_count_job(spark, src, os.path.join(scratch, "c"), end_input=True)
+    counts = words.sliding_count_job(spark, src, os.path.join(scratch, "c"), end_input=True, files_per_batch=1)
     per_window = {r.window_start: r.n for r in counts.groupBy("window_start").agg(F.sum("cnt").alias("n")).collect()}
     assert per_window == {at(-4000): 2, at(-2000): 2, at(0): 5, at(2000): 3}
 
@@ -195,7 +196,7 @@ def test_order_stream_restart_matches_one_run(spark, scratch):
 
     full, part = os.path.join(scratch, "full"), os.path.join(scratch, "part")
     _order_source(full)
-    one_run = orders.order_window_job(spark, full, os.path.join(scratch, "one"), "tumble", end_input=True)
+    one_run = orders.order_window_job(spark, full, os.path.join(scratch, "one"), "tumble", end_input=True, files_per_batch=1)
     # The same input, fed in two runs of one query that stops in between.
     work = os.path.join(scratch, "two")
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "checkpoint")
@@ -203,7 +204,7 @@ def test_order_stream_restart_matches_one_run(spark, scratch):
     names = sorted(os.listdir(full))
 
     def run():
-        stream = orders.window_totals_stream(read_topic_replay(spark, part), "tumble", end)
+        stream = orders.window_totals_stream(read_topic_replay(spark, part, files_per_batch=1), "tumble", end)
         run_until_done(write_append_table(stream, out, ckpt))
 
     os.makedirs(part)
@@ -222,9 +223,9 @@ def test_changelog_restart_neither_repeats_nor_loses(spark, scratch):
     src = os.path.join(scratch, "src")
     work = os.path.join(scratch, "w")
     _line_source(src, [["x x", "y"]])
-    words.changelog_job(spark, src, work)
+    words.changelog_job(spark, src, work, files_per_batch=1)
     write_batch(src, 5, [line_record(100, 5000, "x z")], LINE_COLUMNS)
-    msgs = words.changelog_job(spark, src, work).orderBy("seq").collect()
+    msgs = words.changelog_job(spark, src, work, files_per_batch=1).orderBy("seq").collect()
     assert [(m.is_add, m.word, m.cnt) for m in msgs if m.word == "x"] == [
         (True, "x", 2), (False, "x", 2), (True, "x", 3)]
     assert len({m.seq for m in msgs}) == len(msgs)
@@ -240,20 +241,65 @@ def test_changelog_restart_neither_repeats_nor_loses(spark, scratch):
 def test_running_count_restart(spark, scratch):
     src, work = os.path.join(scratch, "src"), os.path.join(scratch, "w")
     _line_source(src, [["a b", "a"]])
-    first = words.running_count_job(spark, src, work)
+    first = words.running_count_job(spark, src, work, files_per_batch=1)
     assert _rows(first, ["word", "cnt"]) == [("a", 2), ("b", 1)]
     write_batch(src, 7, [line_record(50, 9000, "b c  ")], LINE_COLUMNS)
-    again = words.running_count_job(spark, src, work)
+    again = words.running_count_job(spark, src, work, files_per_batch=1)
     assert _rows(again, ["word", "cnt"]) == [("a", 2), ("b", 2), ("c", 1)]
 
 
 def test_jobs_resume_until_their_input_is_ended(spark, scratch):
     src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
     _vehicle_source(src, [("suv", 0, 1), ("suv", 60_000, 2)])
-    first = vehicles.vehicle_final_job(spark, src, work)
+    first = vehicles.vehicle_final_job(spark, src, work, files_per_batch=1)
     assert _rows(first, ["window_start", "car_sum"]) == [(at(0), 1)]
     _vehicle_source(src, [("suv", 90_000, 4)], start=2)
-    both = vehicles.vehicle_final_job(spark, src, work, end_input=True)
+    both = vehicles.vehicle_final_job(spark, src, work, end_input=True, files_per_batch=1)
     assert _rows(both, ["window_start", "car_sum"]) == [(at(0), 1), (at(60_000), 2), (at(90_000), 4)]
     with pytest.raises(RuntimeError, match="ended"):
-        vehicles.vehicle_final_job(spark, src, work)
+        vehicles.vehicle_final_job(spark, src, work, files_per_batch=1)
+
+
+def test_totals_and_records_set_aside_account_for_all_input(spark, scratch):
+    # Made-up order messages; offset 9 is no order.
+    src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
+    _order_source(src)
+    accounts.accounted_totals_job(spark, src, work, files_per_batch=1)
+    write_batch(src, 9, [order_record(9, 40_000, "ping"), order_record(0, 1000, "1@pen@2")], TOPIC_COLUMNS)
+    totals, aside = accounts.accounted_totals_job(spark, src, work, files_per_batch=1)
+    assert _rows(aside, ["kafka_offset", "value", "reason"]) == [
+        (5, '{"user":1,"product":"pen","amount":9,"rowtime":%d}' % epoch_ms(2000), "late"), (9, "ping", "malformed")]
+    assert _rows(totals, ["user_id", "product", "w_start", "sum_amount"]) == sorted([
+        (1, "pen", at(0), 5), (1, "pen", at(10000), 5), (1, "pen", at(20000), 1), (1, "pen", at(30000), 4), (2, "ink", at(0), 7)])
+
+
+def test_sql_over_the_order_stream(spark, scratch):
+    src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
+    _order_source(src)
+    cols = ["product", "n_orders", "total_amount", "largest_amount", "last_order"]
+    assert _rows(boards.order_board_job(spark, src, work, files_per_batch=1), cols) == [
+        ("ink", 1, 7, 7, at(1100)), ("pen", 6, 24, 9, at(34001))]
+    write_batch(src, 9, [order_record(9, 50_000, "3@ink@8"), order_record(0, 1000, "1@pen@2")], TOPIC_COLUMNS)
+    assert _rows(boards.order_board_job(spark, src, work), cols) == [
+        ("ink", 2, 15, 8, at(50_000)), ("pen", 6, 24, 9, at(34001))]
+    by_user = boards.order_board_job(spark, src, os.path.join(scratch, "users"), "SELECT user_id, count(*) AS n FROM order_stream GROUP BY user_id", ("user_id",))
+    assert _rows(by_user, ["user_id", "n"]) == [(1, 6), (2, 1), (3, 1)]
+
+
+def test_replay_of_an_old_record_reads_only_its_block(spark, scratch):
+    path, far = os.path.join(scratch, "archive"), 5 * archive.BLOCK
+    store = lambda *rows: archive.append_new_records(spark.createDataFrame(
+        [(r["topic"], r["kafka_partition"], r["kafka_offset"], r["kafka_ts"], None, r["value"]) for r in rows], TOPIC_SCHEMA), path, TOPIC_SCHEMA)
+    store(order_record(0, 1, "a"), order_record(archive.BLOCK, 2, "b"), order_record(far, 3, "c"))
+    # A block that the replay has no part in may even be unreadable; this damage is made up for the test.
+    middle = os.path.join(path, "topic=order_events", "kafka_partition=0", "block=1")
+    for name in os.listdir(middle):
+        if name.startswith("part-"):
+            with open(os.path.join(middle, name), "wb") as f:
+                f.write(b"damaged")
+        elif name.startswith(".part-"):
+            with open(os.path.join(middle, name), "wb") as f:
+                f.write(b"")
+    store(order_record(0, 1, "a"), order_record(far + 1, 4, "d"))
+    rows = spark.read.schema(TOPIC_SCHEMA + ", block BIGINT").parquet(path).where("block != 1")
+    assert _rows(rows, ["kafka_offset", "value"]) == [(0, "a"), (far, "c"), (far + 1, "d")]
