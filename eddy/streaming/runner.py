@@ -86,7 +86,7 @@ class EndOfInput:
 
 
 def run_recorded(spark: SparkSession, build: Callable[[EndOfInput], DataFrame], work: str, name: str, end_input: bool = False,
-                 time_col: str = "event_time", fill: dict[str, str] | None = None) -> DataFrame:
+                 time_col: str = "event_time", fill: dict[str, str] | None = None, keep_batch: bool = False) -> DataFrame:
     """Run an event-time stream until its recorded input is used up and return
     all rows emitted so far.
 
@@ -94,17 +94,25 @@ def run_recorded(spark: SparkSession, build: Callable[[EndOfInput], DataFrame],
     the same ``work`` folder goes on from the saved state with what was added
     since. With ``end_input`` the input is declared complete, so the last
     windows are emitted too; a later run could only lose its new rows and is
-    refused."""
+    refused. With ``keep_batch`` the rows tell in ``batch_id`` which micro-batch
+    emitted them."""
     end = EndOfInput(spark, os.path.join(work, "control"), time_col, fill)
     if end.signalled():
         raise RuntimeError(f"the input of {name} was ended in {work}; use a new work folder")
     out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
-    stream = build(end)
-    run_until_done(write_append_table(stream, out, checkpoint, name))
+    schema = build(end).schema
+
+    def run() -> None:
+        if keep_batch:
+            run_until_done(per_batch(build(end), lambda rows, batch_id: overwrite_batch(rows, out, batch_id), checkpoint, "append", name))
+        else:
+            run_until_done(write_append_table(build(end), out, checkpoint, name))
+
+    run()
     if end_input:
         end.signal()
-        run_until_done(write_append_table(build(end), out, checkpoint, name))
-    return spark.read.schema(stream.schema).parquet(out)
+        run()
+    return spark.read.schema(schema.add("batch_id", "long") if keep_batch else schema).parquet(out)
 
 
 def watermark_delay(delay_ms: int) -> str:

@@ -63,9 +63,9 @@ WINDOW_DTYPE = np.dtype([("end", "i8"), ("n", "i8"), ("total", "i8"),
                          ("fired", "?"), ("rev", "i4")])
 
 
-def _ms(s: pd.Series) -> np.ndarray:
-    """Timestamps to epoch milliseconds."""
-    return (pd.to_datetime(s, utc=True).astype("int64") // 1_000_000).to_numpy(dtype="int64")
+def _us(s: pd.Series) -> np.ndarray:
+    """Timestamps to epoch microseconds, whatever unit pandas keeps them in."""
+    return pd.to_datetime(s, utc=True).dt.as_unit("us").astype("int64").to_numpy(dtype="int64")
 
 
 def vehicle_stream(records: DataFrame, end: EndOfInput | None, delay_ms: int) -> DataFrame:
@@ -84,8 +84,8 @@ def final_windows_stream(records: DataFrame, end: EndOfInput | None = None,
 def _rows_as_windows(pdf: pd.DataFrame, window_ms: int) -> np.ndarray:
     """Each row as a one-row window record (count 1, its car sum, and itself
     as first and last arrival)."""
-    t = _ms(pdf["event_time"])
-    ts = _ms(pdf["kafka_ts"])
+    t = _us(pdf["event_time"]) // 1000
+    ts = _us(pdf["kafka_ts"])
     part = pdf["kafka_partition"].to_numpy(dtype="int32")
     off = pdf["kafka_offset"].to_numpy(dtype="int64")
     rec = np.zeros(len(pdf), dtype=WINDOW_DTYPE)
@@ -212,6 +212,14 @@ def vehicle_lateness_job(spark: SparkSession, source: str, work: str, end_input:
     return latest_revisions(_run(spark, lateness_stream, source, work, "vehicle_lateness_stream", end_input, files_per_batch))
 
 
+def vehicle_revisions_job(spark: SparkSession, source: str, work: str, end_input: bool = False,
+                          files_per_batch: int | None = None) -> DataFrame:
+    """Run the lateness job and return every emission, first firings and
+    revisions alike, with the number of its micro-batch as ``batch_id``."""
+    return run_recorded(spark, lambda end: lateness_stream(read_topic_replay(spark, source, VEHICLE_TOPIC_SCHEMA, files_per_batch), end),
+                        work, "vehicle_window_revisions", end_input, keep_batch=True)
+
+
 def vehicle_final_job(spark: SparkSession, source: str, work: str, end_input: bool = False,
                          files_per_batch: int | None = None) -> DataFrame:
     """Run the final-only window job over a recorded vehicle topic."""

@@ -10,7 +10,8 @@ import pytest
 from eddy.operators import students, users
 from eddy.plans.words import export_word_count
 from eddy.sinks.text import write_lines
-from eddy.sources import csv, sequence, text
+from eddy.plans.sources import input_format_scan
+from eddy.sources import csv, formats, numbered, sequence, text
 
 
 def _part_files(path):
@@ -34,12 +35,12 @@ def test_word_count_export_lines_and_file_cap(spark, scratch):
 
 def test_triples_export_bytes(spark, scratch):
     # Made-up roster lines.
-    lines = spark.createDataFrame([(1, "p", 1, "101,lju,111"), (2, "p", 2, "a,b"), (3, "p", 3, "x,,z,,"),
+    lines = spark.createDataFrame([(1, "p", 1, "7,nim,42"), (2, "p", 2, "a,b"), (3, "p", 3, "x,,z,,"),
                                    (4, "p", 4, "")], "line_id bigint, path string, line_no int, line string")
     out = os.path.join(scratch, "triples")
     write_lines(students.triples(lines), out, line="export_line", max_files=1)
     data = open(_part_files(out)[0], "rb").read()
-    assert sorted(data.split(b"\n")) == sorted([b"101\xc2\xa7lju\xc2\xa7111", b"x\xc2\xa7\xc2\xa7z", b""])
+    assert sorted(data.split(b"\n")) == sorted([b"7\xc2\xa7nim\xc2\xa742", b"x\xc2\xa7\xc2\xa7z", b""])
     assert [r.line_id for r in students.short_lines(lines).collect()] == [2, 4]
 
 
@@ -171,3 +172,49 @@ def test_strict_roster_fails_under_every_action(spark):
     for action in (lambda d: d.count(), lambda d: d.select("id").collect()):
         with pytest.raises(Exception, match="f.csv:2"):
             action(strict_roster(lines))
+
+
+def _write(folder, name, data):
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "wb") as f:
+        f.write(data)
+
+
+def test_lines_are_found_again_at_their_offsets(spark, scratch):
+    # Made-up text with multi-byte letters, carriage returns and empty lines.
+    data = {"a.txt": "é ü\r\n\n東京 x\rz\nlast".encode(), "b.txt": b"\none\n"}
+    for name, content in data.items():
+        _write(scratch, name, content)
+    rows = numbered.line_offsets(spark, scratch).collect()
+    assert sorted((os.path.basename(r.path), r.byte_offset, r.line) for r in rows) == [
+        ("a.txt", 0, "é ü"), ("a.txt", 7, ""), ("a.txt", 8, "東京 x\rz"), ("a.txt", 19, "last"), ("b.txt", 0, ""), ("b.txt", 1, "one")]
+    for r in rows:
+        rest = data[os.path.basename(r.path)][r.byte_offset:]
+        assert rest.split(b"\n")[0].decode().removesuffix("\r") == r.line
+
+
+def test_roster_files_as_a_sql_table(spark, scratch):
+    # Made-up roster lines, two of them malformed.
+    _write(scratch, "r.csv", "1,林,女,20,MA\n2,Bo,男,-3,MA\nid,name,sex,age,department\n3,,女,25,MA\r\n4,x,女,,MA\n".encode())
+    students.register_roster_files(spark, scratch, "made_up_rosters")
+    assert spark.sql("SELECT count(*) FROM made_up_rosters").first()[0] == 3
+    assert [tuple(r) for r in spark.sql("SELECT name, department FROM made_up_rosters WHERE id = 3").collect()] == [("", "MA\r")]
+    ages = {(r.department, r.sex): tuple(r)[2:] for r in students.roster_ages(spark, scratch).collect()}
+    assert ages == {("MA", "女"): (1, 20, 20, 20.0), ("MA", "男"): (1, -3, -3, -3.0), ("MA\r", "女"): (1, 25, 25, 25.0)}
+
+
+def test_delimited_files_as_a_sql_table(spark, scratch):
+    _write(scratch, "t.csv", b"1;x y\n2;z\n")
+    csv.register_csv_table(spark, "made_up_pairs", scratch, "n INT, word STRING", sep=";")
+    assert spark.sql("SELECT sum(n), max(word) FROM made_up_pairs").first() == (3, "z")
+
+
+def test_scans_through_named_formats(spark, scratch, data_dir):
+    _write(scratch, "t.txt", "ab\né\nlast\n".encode())
+    rows = formats.scan_hadoop(spark, scratch, "org.apache.hadoop.mapreduce.lib.input.TextInputFormat",
+                               "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text", "at BIGINT, line STRING")
+    assert sorted(map(tuple, rows.collect())) == [(0, "ab"), (3, "é"), (6, "last")]
+    assert sorted(r.value for r in formats.scan(spark, scratch, "text").collect()) == ["ab", "last", "é"]
+    root = os.path.join(data_dir, "sf0.001")
+    scanned = input_format_scan(spark, root, "parquet", "student_db")
+    assert scanned.exceptAll(spark.read.parquet(os.path.join(root, "student_db.parquet"))).isEmpty() and scanned.count() > 0
