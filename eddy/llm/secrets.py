@@ -58,9 +58,13 @@ def find_secrets(text: str, model: np.ndarray, threshold: float) -> list[tuple[i
     spans = [(*m.span(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(*m.span(), "access") for m in ACCESS.finditer(text)]
     spans += [(*m.span(), "hex") for m in HEX.finditer(text)]
+    taken, at = sorted(s[:2] for s in spans), 0
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
-        if not any(a < end and start < b for a, b, _ in spans):
+        while at < len(taken) and taken[at][1] <= start:
+            at += 1
+        # Of the spans that end after its start, this one begins first.
+        if at == len(taken) or taken[at][0] >= end:
             codes = np.frombuffer(m[0].encode("ascii"), np.uint8)
             if model[codes[:-1], codes[1:]].sum() > threshold:
                 spans.append((start, end, "random"))
