@@ -44,6 +44,14 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def drawn(df: DataFrame, about: int, total: int, id_col: str, text_col: str) -> DataFrame:
+    """About ``about`` of the ``total`` rows as (``draw``, ``text``), chosen by
+    the hash of id and text. Rows equal in both, or without either, are drawn as
+    one. Callers take the first ``about`` by ``draw``."""
+    rows = df.select(F.xxhash64(id_col, text_col).alias("draw"), F.col(text_col).alias("text"))
+    return rows.where(F.pmod("draw", F.lit(max(total, 1))) < about).groupBy("draw").agg(F.any_value("text").alias("text"))
+
+
 def ranked(df: DataFrame, group: str, order: list[str], name: str = "rank") -> DataFrame:
     """Number the rows of each group from 0 in the given order.
 

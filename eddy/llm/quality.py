@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.llm.frames import fresh_names, with_results
+from eddy.llm.frames import drawn, fresh_names, with_results
 from eddy.session import ship_package
 
 SYMBOLS = "#*$%&|<>!"
@@ -103,9 +103,10 @@ def quality_scores(docs: DataFrame, sample: int = 4000, size: int = 1 << 14, id_
     the counts of their vote patterns, at most 3 to the power of the number of
     labellers, estimates how far each can be trusted. The resulting beliefs are
     the labels for a linear scorer over hashed features, which is trained on
-    about ``sample`` documents chosen by the hash of their id, and then scores
-    every document. Null and wordless texts have quality 0. Columns with the
-    names of results are replaced. No text is shuffled.
+    at most ``sample`` different documents chosen by the hash of their id and
+    text, and then scores every document. Null and wordless texts have quality
+    0. Columns with the names of results are replaced. Only texts of the sample
+    are shuffled.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -122,8 +123,8 @@ def quality_scores(docs: DataFrame, sample: int = 4000, size: int = 1 << 14, id_
     patterns = docs.select(vote(F.col(text_col)).alias("code")).groupBy("code").count().orderBy("code").collect()
     codes, counts = (np.array([r[i] for r in patterns], np.int64) for i in (0, 1))
     belief = dict(zip(codes.tolist(), estimate(codes, counts)[0].tolist())) if patterns else {}
-    chosen = docs.where(F.pmod(F.xxhash64(id_col), F.lit(max(int(counts.sum()), 1))) < sample)
-    rows = chosen.select(featurize(F.col(text_col)).alias("f"), F.xxhash64(id_col).alias("h")).orderBy("h").select("f.*").collect()
+    chosen = drawn(docs, sample, int(counts.sum()), id_col, text_col)
+    rows = chosen.select("draw", featurize("text").alias("f")).orderBy("draw").limit(sample).select("f.*").collect()
     weights = spark.sparkContext.broadcast(fit([(r["keys"], r["shares"], belief[r["code"]]) for r in rows], size))
 
     @F.pandas_udf("double")

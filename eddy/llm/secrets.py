@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.llm.frames import with_results
+from eddy.llm.frames import drawn, with_results
 from eddy.session import ship_package
 
 KINDS = ("assign", "access", "hex", "random")
@@ -76,11 +76,10 @@ def written(spans: list[tuple[int, int, str]]) -> str:
 
 
 def sample_identifiers(docs: DataFrame, sample: int, id_col: str, text_col: str) -> list[str]:
-    """Ordinary identifiers: the words of about ``sample`` documents, chosen by
-    the hash of their id, that hold no digit."""
-    total = max(docs.count(), 1)
-    rows = docs.where(F.pmod(F.xxhash64(id_col), F.lit(total)) < sample).select(F.explode(
-        F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(f"({IDENTIFIER.pattern})"))).alias("word"))
+    """Ordinary identifiers: the words of at most ``sample`` different documents,
+    chosen by the hash of their id and text, that hold no digit."""
+    chosen = drawn(docs, sample, docs.count(), id_col, text_col).orderBy("draw").limit(sample)
+    rows = chosen.select(F.explode(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(f"({IDENTIFIER.pattern})"))).alias("word"))
     return sorted(r["word"] for r in rows.where("NOT word RLIKE '[0-9]'").distinct().collect())
 
 
@@ -94,8 +93,8 @@ def secret_scan(docs: DataFrame, threshold: float = 12.0, sample: int = 300, id_
     empty; columns with the names of results are replaced.
 
     What looks random is judged by two Markov chains over characters, one
-    trained on random strings, one on the identifiers of about ``sample``
-    documents; every document is scanned. No shuffle.
+    trained on random strings, one on the identifiers of at most ``sample``
+    documents; every document is scanned. Only texts of the sample are shuffled.
     """
     spark = docs.sparkSession
     ship_package(spark)
