@@ -21,7 +21,8 @@ ASSIGN = re.compile("(" + "|".join(map(EITHER_CASE, ("password", "passwd", "secr
                     + r""")["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+SHORTEST = 20
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % SHORTEST)
 IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_-]{5,}")
 ALPHABETS = (string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/", string.hexdigits[:16],
              string.ascii_uppercase + string.digits, string.ascii_letters + string.digits + "_-")
@@ -51,23 +52,30 @@ def train(ordinary: list[str], randoms: list[str]) -> np.ndarray:
 def find_secrets(text: str, model: np.ndarray, threshold: float) -> list[tuple[int, int, str]]:
     """Spans as (start, end, kind), in code points with the end exclusive.
 
-    The first three kinds follow fixed patterns; a ``random`` span is a run of
-    20 or more key characters outside those spans whose log-likelihood ratio
-    is over the threshold.
+    The first three kinds follow fixed patterns; a ``random`` span is what lies
+    between those spans in a run of key characters, if it has 20 or more and
+    their log-likelihood ratio is over the threshold.
     """
     spans = [(*m.span(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(*m.span(), "access") for m in ACCESS.finditer(text)]
     spans += [(*m.span(), "hex") for m in HEX.finditer(text)]
-    taken, at = sorted(s[:2] for s in spans), 0
+    taken, at = [], 0
+    for start, end, _ in sorted(spans):
+        if not taken or end > taken[-1][1]:
+            taken.append((start, end))
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
         while at < len(taken) and taken[at][1] <= start:
             at += 1
-        # Of the spans that end after its start, this one begins first.
-        if at == len(taken) or taken[at][0] >= end:
-            codes = np.frombuffer(m[0].encode("ascii"), np.uint8)
-            if model[codes[:-1], codes[1:]].sum() > threshold:
-                spans.append((start, end, "random"))
+        while start < end:
+            # Of the spans that end after the start, this one begins first.
+            cut, after = taken[at] if at < len(taken) and taken[at][0] < end else (end, end)
+            if cut - start >= SHORTEST:
+                codes = np.frombuffer(text[start:cut].encode("ascii"), np.uint8)
+                if model[codes[:-1], codes[1:]].sum() > threshold:
+                    spans.append((start, cut, "random"))
+            start = after
+            at += after < end
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
