@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eddy.llm.frames import WORD, fresh_names, ranked
+from eddy.llm.frames import WORD, fresh_names, kept, ranked
 
 
 def word_count(text: str) -> Column:
@@ -56,9 +56,16 @@ def mixed(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_repeats:
     Only the size of each source goes to the driver. The seed fixes the offset,
     so reruns agree.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("doc"), F.col(source_col).cast("string").alias("source"), word_count(text_col).alias("size"))
-    rows = ranked(rows, "source", ["size", "doc"], "place")
+    return (drawn_copies(rows, ["size", "doc"], weights, most_repeats, seed)
+            .select(F.col("doc").alias(id_col), "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")))
+
+
+def drawn_copies(rows: DataFrame, order: list[str], weights: tuple[float, ...], most_repeats: int, seed: int) -> DataFrame:
+    """``rows`` (``source``, ``size`` and others), taken in the given order
+    within each source, with ``source_size``, ``target`` and ``copies``."""
+    spark = rows.sparkSession
+    rows = ranked(rows, "source", order, "place")
     sizes = {r["source"]: r["size"] for r in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     targets = share_out(sizes, weights, most_repeats)
     table = spark.createDataFrame(
@@ -67,17 +74,19 @@ def mixed(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_repeats:
     crossed = lambda n: F.floor(n * F.col("rate") + F.col("shift"))
     copies = F.least(crossed(F.col("place") + 1) - crossed(F.col("place")), F.lit(most_repeats))
     return (rows.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("of")))
-            .withColumn("copies", copies)
-            .select(F.col("doc").alias(id_col), "source", "size", "source_size", "target", "copies",
-                    (F.col("size") * F.col("copies")).alias("taken")))
+            .withColumn("copies", copies))
 
 
-def mix(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_repeats: int = 3, seed: int = 7,
+        id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mixed corpus: each document as often as ``mixed`` takes it, with the
-    columns of ``docs``. Rows that share an id, and rows without one, are taken
-    equally often, as the one of them that is taken most."""
-    copies, key = fresh_names(docs, "copies", "key")
-    taken = (mixed(docs, id_col=id_col, **options).groupBy(F.col(id_col).alias(key)).agg(F.max("copies").alias(copies))
-             .where(F.col(copies) > 0))
-    rows = docs.join(taken, docs[id_col].eqNullSafe(taken[key]))
+    columns of ``docs``. Every row has its own number of copies, also if it
+    shares its id with others or has none: rows are numbered as they are written
+    once to the checkpoint folder, and joined by that number."""
+    copies, row, key = fresh_names(docs, "copies", "row", "key")
+    held = kept(docs.withColumn(row, F.monotonically_increasing_id()))
+    sizes = held.select(F.col(id_col).alias("doc"), F.col(row).alias("row"), F.col(source_col).cast("string").alias("source"), word_count(text_col).alias("size"))
+    taken = (drawn_copies(sizes, ["size", "doc", "row"], weights, most_repeats, seed)
+             .where("copies > 0").select(F.col("row").alias(key), F.col("copies").alias(copies)))
+    rows = held.join(taken, held[row] == taken[key])
     return rows.withColumn(copies, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(copies)))).select(*docs.columns)

@@ -88,6 +88,14 @@ def test_mix_comes_near_its_targets(spark):
     assert again == {(r.doc_id, r.copies) for r in rows} and mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_mix_takes_rows_without_ids_one_by_one(spark):
+    texts = [("a", "w " * (1 + i % 9)) for i in range(40)] + [("b", "w " * (1 + i % 9)) for i in range(400)]
+    docs = spark.createDataFrame([(None, s, t) for s, t in texts], "doc_id bigint, source string, text string")
+    rows = mixing.mixed(docs).groupBy("source").sum("copies").collect()
+    mixed = Counter(r.source for r in mixing.mix(docs).collect())
+    assert mixed == {r.source: r[1] for r in rows} and mixed["a"] > 100 and mixed["b"] < 400
+
+
 def test_patterns_use_every_piece_once():
     draw = np.random.default_rng(1)
     lengths, counts = np.unique(draw.integers(1, 129, 4000), return_counts=True)
