@@ -218,3 +218,18 @@ def test_scans_through_named_formats(spark, scratch, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     scanned = input_format_scan(spark, root, "parquet", "student_db")
     assert scanned.exceptAll(spark.read.parquet(os.path.join(root, "student_db.parquet"))).isEmpty() and scanned.count() > 0
+
+
+def test_line_offsets_of_one_file_in_many_ranges(spark, scratch):
+    data = b"".join(b"x" * (i * 7 % 23) + (b"\r\n" if i % 5 == 0 else b"\n") for i in range(200)) + b"y" * 300 + b"\nlast"
+    os.makedirs(scratch, exist_ok=True)
+    with open(os.path.join(scratch, "lines.txt"), "wb") as f:
+        f.write(data)
+    expected, at = [], 0
+    for raw in data.split(b"\n"):
+        expected.append((at, raw.removesuffix(b"\r").decode()))
+        at += len(raw) + 1
+    for step in (1_000, 97):
+        found = numbered.line_offsets(spark, scratch, range_bytes=str(step))
+        assert sorted((r.byte_offset, r.line) for r in found.collect()) == expected
+        assert found.rdd.getNumPartitions() == -(-len(data) // step)
