@@ -1,4 +1,5 @@
-"""Corpus jobs over a data folder with the tables ``documents`` and ``pages``.
+"""Corpus jobs over a data folder with the tables ``documents``, ``pages``
+and ``benchmark``.
 
 The tokenizer is the byte-level BPE file in the folder that the environment
 variable TOKENIZER_DIR names, unless a path is given.
@@ -10,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eddy.llm import exact, mixing, packing, quality, rules, secrets, simhash, tokens, warc
+from eddy.llm import exact, jaccard, mixing, packing, quality, rules, search, secrets, simhash, tokens, warc
 from eddy.session import read_table
 
 
@@ -65,3 +66,13 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """All documents packed into sequences of 1,024 tokens."""
     return packing.packed(read_table(spark, root, "documents"), tokenizer_file(tokenizer))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents closest to each benchmark item."""
+    return search.ranked_search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of documents with at least 80% of their five-word shingles in common."""
+    return jaccard.jaccard_groups(read_table(spark, root, "documents"))
