@@ -39,15 +39,15 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int(np.packbits(ones * 2 > len(hashes), bitorder="little").view(np.int64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int, text_col: str) -> DataFrame:
-    """``docs`` with the column ``fingerprint``."""
+def fingerprints(docs: DataFrame, shingle: int, text_col: str, name: str = "fingerprint") -> DataFrame:
+    """``docs`` with the fingerprint of each text in a column ``name``."""
     ship_package(docs.sparkSession)
 
     @F.pandas_udf("bigint")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
 
-    return docs.withColumn("fingerprint", of(F.col(text_col)))
+    return docs.withColumn(name, of(F.col(text_col)))
 
 
 def linked_fingerprints(nodes: DataFrame, max_bits: int) -> DataFrame:
@@ -82,31 +82,42 @@ def linked_fingerprints(nodes: DataFrame, max_bits: int) -> DataFrame:
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
 
 
+def _grouped(docs: DataFrame, shingle: int, max_bits: int, id_col: str, text_col: str) -> DataFrame:
+    """``doc``, ``fingerprint`` and ``group`` of each row. A fingerprint is one
+    node of the graph and names its group if it is the least in it, so neither
+    copies nor missing or repeated ids touch the links."""
+    marks = kept(fingerprints(docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")), shingle, "text").drop("text"))
+    nodes = marks.select("fingerprint", F.col("fingerprint").alias("node")).distinct()
+    groups = connected(linked_fingerprints(nodes, max_bits))
+    return marks.join(groups, F.col("fingerprint") == F.col("node"), "left").select("doc", "fingerprint", F.coalesce("component", "fingerprint").alias("group"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The near-duplicate group of each document.
 
     Returns the id, ``fingerprint`` (16 hex digits) and ``component_id``, the
     smallest id reachable over links between fingerprints that differ in at
     most ``max_bits`` bits. Every row of ``docs`` gives one row; only id and
-    text are read, so other columns cannot clash. Rows without an id get the
-    group of their text, which is null if no row of the group has an id.
-
-    Documents with one fingerprint are one node of the graph, named by their
-    smallest id, so copies never form pairs.
+    text are read, so other columns cannot clash. Rows without an id link like
+    any other; their group is null if none of its rows has an id. Rows that
+    share an id are grouped by their own texts.
     """
-    marks = kept(fingerprints(docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")), shingle, "text").drop("text"))
-    nodes = marks.groupBy("fingerprint").agg(F.min("doc").alias("node"))
-    groups = connected(linked_fingerprints(nodes.where("node IS NOT NULL"), max_bits)).withColumnRenamed("node", "member")
-    named = (nodes.join(groups, F.col("node") == F.col("member"), "left")
-             .select(F.col("fingerprint").alias("of"), F.coalesce("component", "node").alias("component_id")))
-    return (marks.join(named, F.col("fingerprint") == F.col("of"), "left")
+    marks = _grouped(docs, shingle, max_bits, id_col, text_col)
+    least = marks.groupBy("group").agg(F.min("doc").alias("component_id")).withColumnRenamed("group", "of")
+    return (marks.join(least, F.col("group") == F.col("of"))
             .select(F.col("doc").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stand for their near-duplicate group, those with its
-    smallest id, with the columns of ``docs``. Rows without an id stay."""
-    gone, = fresh_names(docs, "gone_id")
-    groups = near_duplicates(docs, shingle, max_bits, id_col, text_col)
-    others = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias(gone))
-    return docs.join(others, docs[id_col] == others[gone], "left_anti")
+    """One document of each near-duplicate group, with the columns of ``docs``:
+    that with the smallest id, or, among equal or missing ids, the smallest
+    fingerprint. Rows equal in both stay together; ``without_exact_duplicates``
+    removes repeated rows."""
+    marks = _grouped(docs, shingle, max_bits, id_col, text_col)
+    order = F.struct(F.col("doc").isNull().alias("late"), F.col("doc"), F.col("fingerprint"))
+    least = marks.groupBy("group").agg(F.min(order).alias("least")).withColumnRenamed("group", "of")
+    mark, gone, gone_id = fresh_names(docs, "mark", "gone", "gone_id")
+    others = (marks.join(least, F.col("group") == F.col("of")).where(order != F.col("least"))
+              .select(F.col("fingerprint").alias(gone), F.col("doc").alias(gone_id)).distinct())
+    marked = fingerprints(docs, shingle, text_col, mark)
+    return marked.join(others, (F.col(mark) == F.col(gone)) & F.col(id_col).eqNullSafe(F.col(gone_id)), "left_anti").drop(mark)
