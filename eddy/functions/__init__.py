@@ -3,10 +3,10 @@
 from eddy.functions.records import (
     json_from_pieces,
     json_pieces,
-    order_from_pieces,
-    order_message_pieces,
-    vehicle_from_pieces,
-    vehicle_message_pieces,
+    order_from_steps,
+    order_message_steps,
+    vehicle_from_steps,
+    vehicle_message_steps,
 )
 from eddy.functions.text import (
     format_time,
@@ -26,8 +26,8 @@ __all__ = [
     "join_fields",
     "json_from_pieces",
     "json_pieces",
-    "order_from_pieces",
-    "order_message_pieces",
+    "order_from_steps",
+    "order_message_steps",
     "render_record",
     "split_all",
     "split_fields",
@@ -36,6 +36,6 @@ __all__ = [
     "strict_long",
     "strip_one_cr",
     "text_or_null",
-    "vehicle_from_pieces",
-    "vehicle_message_pieces",
+    "vehicle_from_steps",
+    "vehicle_message_steps",
 ]

@@ -5,20 +5,23 @@ lines and JSON objects. Vehicle messages are JSON objects. Both parsers are
 plain column expressions (``from_json`` plus strict integer checks), so they
 run vectorised in the JVM and work on batch and streaming input alike.
 
-Each parser comes in two steps: ``*_pieces`` are the costly expressions
-(JSON parsing, splitting) and ``*_from_pieces`` derive the typed fields from
-them. ``eddy.operators.topics.compute_once`` evaluates the pieces once per
-row; callers then split valid rows from the quarantine on the ``ok`` flag.
+A parser is a list of steps, each a list of columns made from those of the
+step before, and an expression that derives the record from the last one.
+``eddy.operators.topics.compute_once`` evaluates every step once per row;
+callers then split valid rows from the quarantine on the ``ok`` flag.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from eddy.functions.text import split_fields, strict_int, strict_long
 
-CORRUPT = "_corrupt"
+# Closes a parsed text. It is drawn anew in each process, so no message can hold it.
+SEAL = uuid.uuid4().hex
 
 # Fields are read as text and typed afterwards: from_json would turn a quoted
 # number in an INT field into null, and the text form lets us reject 3.5.
@@ -28,7 +31,7 @@ VEHICLE_JSON_SCHEMA = "carKind: STRING, timeStamp: STRING, carSum: STRING"
 # Epoch milliseconds of the first and last moment of the years 1 to 9999.
 EPOCH_MS_RANGE = (-62135596800000, 253402300799999)
 
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 _JSON_SPACE = r"[ \t\r\n]*"
 
 
@@ -36,28 +39,28 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def json_pieces(value: Column | str, fields: str, name: str = "j") -> list[Column]:
-    """The costly half of reading a JSON object: ``<name>_raw``, the parse, and
-    ``<name>_whole``, whether the text is delimited by braces.
+def json_pieces(value: Column | str, fields: str) -> list[Column]:
+    """The costly half of reading a JSON object: ``j_raw``, the parse, and
+    ``j_whole``, whether the text is delimited by braces.
 
     The parser stops after the first value and ignores what follows. The text
-    is therefore parsed as the only element of a list inside an object with a
-    later key: anything after the value breaks the list or lengthens it."""
+    is therefore parsed as the first element of a list that ends with a sealed
+    one: anything after the value breaks the list, lengthens it or closes it
+    before the seal."""
     v = _col(value)
-    wrapped = F.concat(F.lit('{"v":['), v, F.lit('],"end":"1"}'))
     return [
-        F.from_json(wrapped, f"v ARRAY<STRUCT<{fields}>>, end STRING, {CORRUPT} STRING", _JSON_OPTIONS).alias(f"{name}_raw"),
-        v.rlike(rf"\A{_JSON_SPACE}\{{[\s\S]*\}}{_JSON_SPACE}\z").alias(f"{name}_whole"),
+        F.from_json(F.concat(F.lit("["), v, F.lit(f',{{"seal":"{SEAL}"}}]')), f"ARRAY<STRUCT<{fields}, seal: STRING>>", _JSON_OPTIONS).alias("j_raw"),
+        v.rlike(rf"\A{_JSON_SPACE}\{{[\s\S]*\}}{_JSON_SPACE}\z").alias("j_whole"),
     ]
 
 
-def json_from_pieces(name: str = "j") -> Column:
+def json_from_pieces() -> Column:
     """The JSON object of ``json_pieces``, or null when the text is not exactly
     one JSON object (arrays, scalars, cut text, single quotes and trailing junk
     give null)."""
-    raw, whole = F.col(f"{name}_raw"), F.col(f"{name}_whole")
-    one = whole & raw[CORRUPT].isNull() & (raw["end"] == "1") & (F.size(raw["v"]) == 1)
-    return F.when(F.coalesce(one, F.lit(False)), F.get(raw["v"], 0))
+    raw = F.col("j_raw")
+    one = F.col("j_whole") & (F.size(raw) == 2) & (F.get(raw, 1)["seal"] == SEAL)
+    return F.when(F.coalesce(one, F.lit(False)), F.get(raw, 0))
 
 
 def epoch_ms(text: Column) -> Column:
@@ -66,28 +69,25 @@ def epoch_ms(text: Column) -> Column:
     return F.when(ms.between(*EPOCH_MS_RANGE), F.timestamp_millis(F.when(ms.between(*EPOCH_MS_RANGE), ms)))
 
 
-def _optional_int_ok(text: Column) -> Column:
-    """A JSON field that may be absent or null, but if given must be an integer."""
-    return text.isNull() | strict_int(text).isNotNull()
-
-
-def order_message_pieces(value: Column | str) -> list[Column]:
-    """The costly parts of order parsing, to be computed once per message:
-    ``delim`` (has '@'), ``parts`` (the '@' fields) and the JSON pieces
-    ``j_raw`` and ``j_whole``."""
+def order_message_steps(value: Column | str) -> list[list[Column]]:
+    """The steps of order parsing: the fields of a delimited message or the JSON
+    parse, the JSON object, the fields of either as text, and their numbers."""
     v = _col(value)
     delim = F.coalesce(v.contains("@"), F.lit(False))
-    raw, whole = json_pieces(v, ORDER_JSON_SCHEMA)
+    p, j, d = F.col("parts"), F.col("j"), F.col("parts").isNotNull()
+    either = lambda at, name: F.when(d, F.get(p, at)).otherwise(j[name])
     return [
-        delim.alias("delim"),
-        F.when(delim, split_fields(v, "@")).alias("parts"),
-        F.when(~delim, raw).alias("j_raw"),
-        F.when(~delim, whole).alias("j_whole"),
+        [F.when(delim, split_fields(v, "@")).alias("parts"), *(F.when(~delim, c).alias(n) for c, n in zip(json_pieces(v, ORDER_JSON_SCHEMA), ("j_raw", "j_whole")))],
+        [p, json_from_pieces().alias("j")],
+        [F.when(d, F.size(p) >= 3).otherwise(j.isNotNull()).alias("formed"), either(0, "user").alias("user"),
+         either(1, "product").alias("product"), either(2, "amount").alias("amount"), F.when(~d, j["rowtime"]).alias("rowtime")],
+        [(F.col("formed") & F.col("user").isNull()).alias("no_user"), (F.col("formed") & F.col("amount").isNull()).alias("no_amount"),
+         F.when(F.col("formed"), strict_int("user")).alias("user_id"), F.col("product"), strict_int("amount").alias("amount"), epoch_ms(F.col("rowtime")).alias("rowtime")],
     ]
 
 
-def order_from_pieces(arrival: Column | str) -> Column:
-    """Turn the pieces of ``order_message_pieces`` into
+def order_from_steps(arrival: Column | str) -> Column:
+    """Turn the last of the ``order_message_steps`` into
     ``struct(ok, user_id INT, product STRING, amount INT, event_time TIMESTAMP)``.
 
     - A value containing '@' is delimited: split at '@' with trailing empty
@@ -100,42 +100,32 @@ def order_from_pieces(arrival: Column | str) -> Column:
       time in the years 1 to 9999, the arrival.
     - Anything else is malformed (``ok`` false).
     """
-    arrival = _col(arrival)
-    p, jc, d = F.col("parts"), json_from_pieces("j"), F.col("delim")
-    d_user = strict_int(F.get(p, 0))
-    d_amount = strict_int(F.get(p, 2))
-    d_ok = (F.size(p) >= 3) & d_user.isNotNull() & d_amount.isNotNull()
-    j_user = strict_int(jc["user"])
-    j_amount = strict_int(jc["amount"])
-    j_ok = jc.isNotNull() & _optional_int_ok(jc["user"]) & _optional_int_ok(jc["amount"])
-    j_time = F.coalesce(epoch_ms(jc["rowtime"]), arrival)
+    user, amount = F.col("user_id"), F.col("amount")
     return F.struct(
-        F.coalesce(F.when(d, d_ok).otherwise(j_ok), F.lit(False)).alias("ok"),
-        F.when(d, d_user).otherwise(j_user).alias("user_id"),
-        F.when(d, F.get(p, 1)).otherwise(jc["product"]).alias("product"),
-        F.when(d, d_amount).otherwise(F.coalesce(j_amount, F.lit(0))).alias("amount"),
-        F.when(d, arrival).otherwise(j_time).alias("event_time"),
+        ((user.isNotNull() | F.col("no_user")) & (amount.isNotNull() | F.col("no_amount"))).alias("ok"),
+        user,
+        F.col("product"),
+        F.coalesce(amount, F.lit(0)).alias("amount"),
+        F.coalesce(F.col("rowtime"), _col(arrival)).alias("event_time"),
     )
 
 
-def vehicle_message_pieces(value: Column | str) -> list[Column]:
-    """The costly part of vehicle parsing: the JSON pieces ``j_raw``, ``j_whole``."""
-    return json_pieces(value, VEHICLE_JSON_SCHEMA)
+def vehicle_message_steps(value: Column | str) -> list[list[Column]]:
+    """The steps of vehicle parsing: the JSON parse, the object, its numbers."""
+    j = F.col("j")
+    return [
+        json_pieces(value, VEHICLE_JSON_SCHEMA),
+        [json_from_pieces().alias("j")],
+        [j["carKind"].alias("car_kind"), epoch_ms(j["timeStamp"]).alias("event_time"), strict_int(j["carSum"]).alias("car_sum")],
+    ]
 
 
-def vehicle_from_pieces() -> Column:
-    """Turn ``vehicle_message_pieces`` into
+def vehicle_from_steps() -> Column:
+    """Turn the last of the ``vehicle_message_steps`` into
     ``struct(ok, car_kind STRING, event_time TIMESTAMP, car_sum INT)``.
 
     Valid when the value is a JSON object whose ``timeStamp`` is an integer or
     quoted integer (epoch ms). ``carKind`` is kept verbatim (null when absent);
     ``carSum`` is an INT, null when absent, null or not an integer.
     """
-    jc = json_from_pieces("j")
-    time = epoch_ms(jc["timeStamp"])
-    return F.struct(
-        F.coalesce(jc.isNotNull() & time.isNotNull(), F.lit(False)).alias("ok"),
-        jc["carKind"].alias("car_kind"),
-        time.alias("event_time"),
-        strict_int(jc["carSum"]).alias("car_sum"),
-    )
+    return F.struct(F.col("event_time").isNotNull().alias("ok"), "car_kind", "event_time", "car_sum")

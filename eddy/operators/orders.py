@@ -8,10 +8,12 @@ message text (which can hold kilobytes of unused JSON).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eddy.functions.records import order_from_pieces, order_message_pieces
+from eddy.functions.records import order_from_steps, order_message_steps
 from eddy.functions.text import format_time, text_or_null
 from eddy.functions.time import duration_us, sliding_starts, tumbling_start
 from eddy.operators.topics import RECORD_KEY, compute_once, distinct_records
@@ -29,8 +31,8 @@ REPORT_TIME = "yyyy-MM-dd HH:mm:ss.S"
 def with_orders(feed: DataFrame) -> DataFrame:
     """Topic records with the order they state as ``o``; ``o.ok`` is false for
     malformed ones."""
-    pieces = compute_once(feed, (*RECORD_KEY, "kafka_ts", "value"), order_message_pieces("value"))
-    return pieces.select(*RECORD_KEY, "kafka_ts", "value", order_from_pieces("kafka_ts").alias("o"))
+    parsed = compute_once(feed, (*RECORD_KEY, "kafka_ts", "value"), *order_message_steps("value"))
+    return parsed.select(*RECORD_KEY, "kafka_ts", "value", order_from_steps("kafka_ts").alias("o"))
 
 
 def orders_of(feed: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -85,10 +87,15 @@ def tumble_totals(orders: DataFrame, size: str = TUMBLE) -> DataFrame:
 
 def hop_totals(orders: DataFrame, size: str = HOP_SIZE, slide: str = HOP_SLIDE) -> DataFrame:
     """Sum of amount per user, product and hopping window.
-    Columns: user_id, product, w_start, w_end, sum_amount."""
+    Columns: user_id, product, w_start, w_end, sum_amount.
+
+    Batch input is summed up once by panes, the stretches of time that no window
+    boundary cuts; windows then add up their panes, so no order is copied."""
     if not orders.isStreaming:
-        starts = orders.select(*ORDER_KEYS, "amount",
-                               F.explode(sliding_starts("event_time", size, slide)).alias("w_start"))
+        pane = f"{math.gcd(duration_us(size), duration_us(slide))} microseconds"
+        panes = (orders.groupBy(*ORDER_KEYS, tumbling_start("event_time", pane).alias("pane"))
+                 .agg(F.sum("amount").alias("amount")))
+        starts = panes.select(*ORDER_KEYS, "amount", F.explode(sliding_starts("pane", size, slide)).alias("w_start"))
         return (starts.groupBy(*ORDER_KEYS, "w_start")
                 .agg(F.sum("amount").cast("bigint").alias("sum_amount"))
                 .select(*ORDER_KEYS, "w_start",

@@ -33,13 +33,16 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.distinct()
 
 
-def compute_once(df: DataFrame, keep: tuple[str, ...] | list[str], pieces: list[Column]) -> DataFrame:
+def compute_once(df: DataFrame, keep: tuple[str, ...] | list[str], *steps: list[Column]) -> DataFrame:
     """Evaluate costly expressions exactly once per row and keep them as
-    columns next to ``keep``.
+    columns next to ``keep``. Of several steps, each is computed from the
+    columns of the one before, which it replaces.
 
-    Later filters on values derived from the pieces would otherwise be pushed
+    Later filters on values derived from the columns would otherwise be pushed
     below the projection that computes them, re-evaluating (for example) a
     JSON parse once for the filter and again for every output field. A
     one-element generator is a boundary such filters do not cross, and it
     stays inside whole-stage code generation."""
-    return df.select(*keep, F.inline(F.array(F.struct(*pieces))))
+    for columns in steps:
+        df = df.select(*keep, F.inline(F.array(F.struct(*columns))))
+    return df

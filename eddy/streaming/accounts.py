@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,20 +13,12 @@ from eddy.operators.orders import TUMBLE, tumble_totals, with_orders
 from eddy.operators.topics import RECORD_KEY
 from eddy.sources.topic import read_topic_replay
 from eddy.streaming.orders import WATERMARK_DELAY_MS
-from eddy.streaming.runner import overwrite_batch, per_batch, run_until_done
+from eddy.streaming.runner import overwrite_batch, per_batch, read_batches, run_until_done
 
-SEEN = "topic STRING, kafka_partition INT, kafka_offset BIGINT, batch_id BIGINT"
-PROGRESS = "greatest TIMESTAMP, batch_id BIGINT"
-
-
-def earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
-    """What the micro-batches before this one wrote; nothing before the first."""
-    try:
-        return spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+SEEN = "topic STRING, kafka_partition INT, kafka_offset BIGINT"
+PROGRESS = "greatest TIMESTAMP"
+TOTALS = "user_id INT, product STRING, w_start TIMESTAMP, sum_amount BIGINT"
+SET_ASIDE = "kafka_partition INT, kafka_offset BIGINT, kafka_ts TIMESTAMP, value STRING, reason STRING"
 
 
 def account_for_batch(batch: DataFrame, batch_id: int, work: str, delay_ms: int, size: str) -> None:
@@ -43,8 +34,8 @@ def account_for_batch(batch: DataFrame, batch_id: int, work: str, delay_ms: int,
     # Copies of a record come close together in offsets, which the file
     # statistics of the sorted identities narrow down.
     span = batch.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
-    seen = earlier(spark, table("seen"), SEEN, batch_id).where(F.col("kafka_offset").between(*span)).select(*RECORD_KEY)
-    greatest = earlier(spark, table("progress"), PROGRESS, batch_id).agg(F.unix_micros(F.max("greatest"))).first()[0]
+    seen = read_batches(spark, table("seen"), SEEN, batch_id).where(F.col("kafka_offset").between(*span)).select(*RECORD_KEY)
+    greatest = read_batches(spark, table("progress"), PROGRESS, batch_id).agg(F.unix_micros(F.max("greatest"))).first()[0]
     new = with_orders(batch.dropDuplicates(list(RECORD_KEY)).join(seen, list(RECORD_KEY), "left_anti")).persist()
     try:
         time = F.unix_micros("o.event_time")
@@ -72,6 +63,6 @@ def accounted_totals_job(spark: SparkSession, source: str, work: str, delay_ms:
 
     records = read_topic_replay(spark, source, files_per_batch=files_per_batch)
     run_until_done(per_batch(records, sink, os.path.join(work, "checkpoint"), "append", "accounted_order_totals"))
-    parts = spark.read.parquet(os.path.join(work, "totals"))
+    parts = read_batches(spark, os.path.join(work, "totals"), TOTALS)
     totals = parts.groupBy("user_id", "product", "w_start").agg(F.sum("sum_amount").alias("sum_amount"))
-    return totals, spark.read.parquet(os.path.join(work, "set_aside")).drop("batch_id")
+    return totals, read_batches(spark, os.path.join(work, "set_aside"), SET_ASIDE).drop("batch_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eddy.operators.orders import orders_of
 from eddy.operators.topics import RECORD_KEY
 from eddy.sources.topic import read_topic_replay
-from eddy.streaming.runner import overwrite_batch, per_batch, run_until_done
+from eddy.streaming.runner import overwrite_batch, per_batch, read_batches, run_until_done
 
 PRODUCT_BOARD_STATEMENT = """
 SELECT product, count(*) AS n_orders, sum(amount) AS total_amount, max(amount) AS largest_amount,
@@ -44,5 +44,5 @@ def order_board_job(spark: SparkSession, source: str, work: str, statement: str
         overwrite_batch(batch, out, batch_id)
 
     run_until_done(per_batch(changed, sink, os.path.join(work, "checkpoint"), "update", "order_board"))
-    latest = spark.read.parquet(out).groupBy(*keys).agg(F.max_by(F.struct(*[c for c in changed.columns if c not in keys]), "batch_id").alias("row"))
+    latest = read_batches(spark, out, changed.schema).groupBy(*keys).agg(F.max_by(F.struct(*[c for c in changed.columns if c not in keys]), "batch_id").alias("row"))
     return latest.select(*keys, "row.*").select(*changed.columns)

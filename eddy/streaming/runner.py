@@ -20,9 +20,11 @@ import datetime as dt
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 # Event time carried by the end-of-input record. Any real event time is
 # earlier; the filter that removes the record refers to the event-time column,
@@ -112,7 +114,7 @@ def run_recorded(spark: SparkSession, build: Callable[[EndOfInput], DataFrame],
     if end_input:
         end.signal()
         run()
-    return spark.read.schema(schema.add("batch_id", "long") if keep_batch else schema).parquet(out)
+    return read_batches(spark, out, schema) if keep_batch else spark.read.schema(schema).parquet(out)
 
 
 def watermark_delay(delay_ms: int) -> str:
@@ -160,6 +162,21 @@ def overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
+def read_batches(spark: SparkSession, path: str, schema: StructType | str, before: int | None = None) -> DataFrame:
+    """The rows that ``overwrite_batch`` wrote, with their ``batch_id``: those of
+    all micro-batches, or of the ones before a given one. A table that no
+    micro-batch wrote to has none."""
+    fields = spark.createDataFrame([], schema).schema if isinstance(schema, str) else schema
+    fields = StructType([*fields.fields]).add("batch_id", "long")
+    try:
+        rows = spark.read.schema(fields).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], fields)
+    return rows if before is None else rows.where(F.col("batch_id") < before)
+
+
 def numbered_on(rows: DataFrame, start: int, name: str = "seq") -> DataFrame:
     """Number all rows from ``start`` without gaps. The rows must give the same
     order when computed again, as persisted ones do; only the number of rows of

@@ -3,12 +3,8 @@
 - ``running_counts``: count per word over the whole stream, built-in
   stateful aggregation in update mode (partial counts before the shuffle,
   so a very frequent word is one row per input partition).
-- ``count_changes``: the same counts as add/retract messages. Spark's
-  update mode only emits the new row, so a keyed state function keeps each
-  word's last emitted count (grouped into hash buckets of words) and turns
-  every change into "retract old, add new". Its input is first combined per
-  input partition (one row per word and partition), so a hot word does not
-  funnel its raw tokens into one task.
+- ``count_changes``: the same counts with the ones they replace, to be sent as
+  add/retract messages.
 - ``sliding_*``: unkeyed and per-word totals over sliding arrival-time
   windows, emitted once per window in append mode.
 """
@@ -16,13 +12,11 @@
 from __future__ import annotations
 
 import os
-import pickle
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eddy.functions.text import split_tokens
 from eddy.operators import changelog, words
@@ -33,6 +27,7 @@ from eddy.streaming.runner import (
     numbered_on,
     overwrite_batch,
     per_batch,
+    read_batches,
     run_recorded,
     run_until_done,
     watermark_delay,
@@ -41,8 +36,8 @@ from eddy.streaming.runner import (
 
 LINE_SCHEMA = "line_id BIGINT, path STRING, line_no INT, value STRING, arrival TIMESTAMP"
 SLIDE_SIZE, SLIDE_STEP = "5 seconds", "2 seconds"
-CHANGE_SCHEMA = "word STRING, old_cnt BIGINT, new_cnt BIGINT"
-WORD_BUCKETS = 256
+COUNTS = "word STRING, cnt BIGINT"
+MESSAGES = "seq BIGINT, is_add BOOLEAN, word STRING, cnt BIGINT"
 
 
 def read_line_replay(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -56,53 +51,37 @@ def running_counts(lines: DataFrame) -> DataFrame:
     return words.word_count(lines)
 
 
-def _combine_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Count the tokens of one input partition: one row per word."""
+def _combined(batches: Iterator[pd.DataFrame], most: int | None) -> Iterator[pd.DataFrame]:
+    """Add up ``n`` for each word. With ``most``, counts are passed on whenever
+    so many words are held, and a word can come out several times."""
     counts: dict[str, int] = {}
     for pdf in batches:
-        for w, n in pdf["word"].value_counts(sort=False).items():
+        for w, n in pdf.groupby("word", sort=False)["n"].sum().items():
             counts[w] = counts.get(w, 0) + int(n)
+        if most and len(counts) >= most:
+            yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+            counts = {}
     if counts:
         yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
 
-def _carry_counts(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add this batch's occurrences to the counts of one word bucket and
-    report (word, old_cnt, new_cnt) for every word that changed."""
-    counts: dict[str, int] = pickle.loads(state.get[0]) if state.exists else {}
-    added: dict[str, int] = {}
-    for pdf in pdfs:
-        for w, n in zip(pdf["word"].tolist(), pdf["n"].tolist()):
-            added[w] = added.get(w, 0) + n
-    if not added:
-        return
-    words_, old, new = [], [], []
-    for w, n in added.items():
-        before = counts.get(w)
-        after = (before or 0) + n
-        counts[w] = after
-        words_.append(w)
-        old.append(before)
-        new.append(after)
-    state.update((pickle.dumps(counts, protocol=pickle.HIGHEST_PROTOCOL),))
-    yield pd.DataFrame({"word": words_, "old_cnt": pd.array(old, dtype="Int64"),
-                        "new_cnt": pd.array(new, dtype="Int64")})
-
-
-def count_changes(lines: DataFrame, buckets: int = WORD_BUCKETS) -> DataFrame:
+def count_changes(lines: DataFrame, held_words: int = 100_000) -> DataFrame:
     """Per micro-batch and changed word: (word, old_cnt, new_cnt); old_cnt is
-    null for a word seen for the first time.
-
-    State is kept per hash bucket of the word (``buckets`` of them; a job
-    parameter that must stay fixed for a checkpoint): one state call updates
-    every changed word of a bucket. Choose about one bucket per thousand
-    distinct words, so each bucket's state stays small."""
+    null for a word seen for the first time. Use with update output mode.
+
+    Spark's aggregation keeps one count per word and emits the changed ones.
+    Which part of it is new is told by the share of the latest micro-batch, so
+    each micro-batch must bring one row for each word: tokens are counted in
+    each input partition, the counts are brought together by word and added up.
+    So a frequent word is one row per input partition, and work and memory
+    depend on the words of the micro-batch, not on all words ever seen."""
     ship_package(lines.sparkSession)
-    toks = lines.select(F.explode(split_tokens("value")).alias("word"))
-    combined = toks.mapInPandas(_combine_partition, "word STRING, n BIGINT")
-    keyed = combined.withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(buckets)))
-    return keyed.groupBy("bucket").applyInPandasWithState(
-        _carry_counts, CHANGE_SCHEMA, "counts BINARY", "append", GroupStateTimeout.NoTimeout)
+    toks = lines.select(F.explode(split_tokens("value")).alias("word"), F.lit(1).cast("bigint").alias("n"))
+    parts = toks.mapInPandas(lambda b: _combined(b, held_words), "word STRING, n BIGINT")
+    added = parts.repartition("word").mapInPandas(lambda b: _combined(b, None), "word STRING, n BIGINT")
+    # The time is the same for all rows of a micro-batch, also if it runs again.
+    counts = added.withColumn("at", F.current_timestamp()).groupBy("word").agg(F.sum("n").alias("new_cnt"), F.max_by("n", "at").alias("added"))
+    return counts.select("word", F.nullif(F.col("new_cnt") - F.col("added"), F.lit(0)).alias("old_cnt"), "new_cnt")
 
 
 def changes_to_messages(changes: DataFrame, start: int) -> DataFrame:
@@ -120,7 +99,7 @@ def next_seq(spark: SparkSession, path: str, batch_id: int) -> int:
     the numbers of the last of them only."""
     if batch_id == 0:
         return 0
-    before = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+    before = read_batches(spark, path, MESSAGES, batch_id)
     last = before.agg(F.max("batch_id")).first()[0]
     return 0 if last is None else before.where(F.col("batch_id") == last).agg(F.max("seq")).first()[0] + 1
 
@@ -152,7 +131,7 @@ def running_count_job(spark: SparkSession, source: str, work: str, files_per_bat
 
     run_until_done(per_batch(running_counts(read_line_replay(spark, source, files_per_batch)), sink, ckpt,
                              "update", "running_word_count_stream"))
-    updates = spark.read.parquet(out)
+    updates = read_batches(spark, out, COUNTS)
     return updates.groupBy("word").agg(F.max("cnt").alias("cnt"))
 
 
@@ -166,8 +145,8 @@ def changelog_job(spark: SparkSession, source: str, work: str, files_per_batch:
         changes.unpersist()
 
     run_until_done(per_batch(count_changes(read_line_replay(spark, source, files_per_batch)), sink, ckpt,
-                             "append", "word_count_changelog"))
-    return spark.read.parquet(out).select("seq", "is_add", "word", "cnt")
+                             "update", "word_count_changelog"))
+    return read_batches(spark, out, MESSAGES).drop("batch_id")
 
 
 def retract_sink_job(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None) -> DataFrame:

@@ -140,7 +140,8 @@ def test_sessions_merge_across_buckets(spark):
                           (0, t0, t0 + gap, 2)])
 
 
-@pytest.mark.parametrize("value", ["{'user':1,'amount':1}", '{"user":1} {"user":2}', '{"user":1}}', '{"user":1},{"user":2}', "[{}]", "5", ""])
+@pytest.mark.parametrize("value", ["{'user':1,'amount':1}", '{"user":1} {"user":2}', '{"user":1}}', '{"user":1},{"user":2}', "[{}]", "5", "",
+                                   '{"user":1}],"v":[{"user":2}', '{"user":1},{"seal":"x"}] [{"user":2}', '{"user":1', '{"user":1}]'])
 def test_more_or_less_than_one_json_object_is_malformed(spark, value):
     from eddy.functions.records import ORDER_JSON_SCHEMA, json_from_pieces, json_pieces
 
