@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Generator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from eddy.functions.text import join_fields, render_record
 from eddy.functions.time import tumbling_start
+from eddy.operators.extensions import partition_table_function
 
 USER_COLUMNS = ("user_id", "gender", "age", "occupation", "zipcode")
 ACCESS_LOG_SCHEMA = StructType([StructField(n, StringType(), True)
                                 for n in ("id", "user_id", "user_ip", "log_time", "user_nm")])
+INVOICE = ("account STRING, invoice_no BIGINT, first_time TIMESTAMP, last_time TIMESTAMP, n_readings BIGINT, amount BIGINT, "
+           "closed BOOLEAN")
 # The forms of times in the access log.
 EPOCH_FIELD = r"\A[0-9]{13}\z"
 DASHED_FIELD = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z)\z"
@@ -23,12 +28,9 @@ def occupation_counts(users: DataFrame) -> DataFrame:
     return users.groupBy("occupation").agg(F.count("user_id").alias("total"))
 
 
-def users_by_age_desc(users: DataFrame, genders: tuple[str, ...] = ("M", "F")) -> DataFrame:
-    """Distinct (user_id, gender, age, occupation) of the given genders,
-    ordered by age descending."""
-    return (users.where(F.col("gender").isin(*genders))
-            .select("user_id", "gender", "age", "occupation").distinct()
-            .orderBy(F.col("age").desc()))
+def users_of_genders(users: DataFrame, genders: tuple[str, ...] = ("M", "F")) -> DataFrame:
+    """Distinct (user_id, gender, age, occupation) of the given genders."""
+    return users.where(F.col("gender").isin(*genders)).select("user_id", "gender", "age", "occupation").distinct()
 
 
 def distinct_users(users: DataFrame) -> DataFrame:
@@ -70,6 +72,39 @@ def access_log_lines(log: DataFrame) -> DataFrame:
     return typed.select(render_record("Users", *ACCESS_LOG_SCHEMA.names).alias("line"))
 
 
+def account_readings(readings: DataFrame) -> DataFrame:
+    """Complete billing readings, each once, with their lower-cased account."""
+    complete = readings.where(F.col("a").isNotNull() & F.col("b").isNotNull() & F.col("c").isNotNull())
+    return complete.select(F.lower("a").alias("account"), "rowtime", "reading_id", "b").distinct()
+
+
+def invoice_steps(threshold: int) -> Callable[[], Generator]:
+    """Collects the readings of one account in order and answers the last reading
+    of each invoice with it; the end is answered with what is still unpaid."""
+    def steps():
+        number, held, answer = 1, [], None
+        while (row := (yield answer)) is not None:
+            if not held:
+                held = [row.account, number, row.rowtime, row.rowtime, 0, 0]
+            held[3:] = row.rowtime, held[4] + 1, held[5] + row.b
+            answer = None
+            if held[5] >= threshold:
+                answer, held, number = (*held, True), [], number + 1
+        yield (*held, False) if held else None
+
+    return steps
+
+
+def threshold_invoices(readings: DataFrame, threshold: int = 500) -> DataFrame:
+    """An invoice for each account whenever its unpaid amounts add up to the
+    threshold; the next one starts again from zero, so an invoice depends on all
+    before it and no running total can tell where it ends.
+    Columns: account, invoice_no, first_time, last_time, n_readings, amount,
+    closed (false for what is unpaid at the end)."""
+    invoices = partition_table_function(readings.sparkSession, "threshold_invoices", invoice_steps(threshold), INVOICE)
+    return invoices(account_readings(readings).asTable().partitionBy("account").orderBy("rowtime", "reading_id"))
+
+
 def billing_hourly_avg(readings: DataFrame, size: str = "1 hour") -> DataFrame:
     """Mean amount per lower-cased account and hour, over complete rows,
     labelled with the window end: a, hour, avg_amount."""

@@ -82,7 +82,7 @@ def users_by_age_desc(spark: SparkSession, root: str, out: str | None = None) ->
     """Distinct male and female users by descending age, exported as
     two-space separated lines in the same order (at most three files)."""
     ensure_checkpoint_dir(spark)
-    rows = users.users_by_age_desc(_table(spark, root, "user_profiles")).checkpoint()
+    rows = users.users_of_genders(_table(spark, root, "user_profiles")).checkpoint()
     out = out or os.path.join(work_dir(spark, "users_by_age_desc"), "out")
     cols = ("user_id", "gender", "age", "occupation")
     write_lines(users.two_space_line(rows, cols), out, max_files=USER_EXPORT_FILES,
@@ -114,6 +114,11 @@ def billing_hourly_avg(spark: SparkSession, root: str) -> DataFrame:
     return users.billing_hourly_avg(_table(spark, root, "billing_readings"))
 
 
+def billing_threshold_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """An invoice for each account whenever 500 are unpaid."""
+    return users.threshold_invoices(_table(spark, root, "billing_readings"))
+
+
 def retract_set_apply(spark: SparkSession, root: str) -> DataFrame:
     """The (word, cnt) set left after applying the stored changelog."""
     return changelog.apply_retractions(_table(spark, root, "word_changes"))

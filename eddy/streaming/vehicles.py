@@ -27,7 +27,7 @@ are folded into per-window partials chunk by chunk.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eddy.operators import vehicles
+from eddy.operators.extensions import stream_window_apply
 from eddy.operators.topics import RECORD_KEY
 from eddy.session import ship_package
 from eddy.sources.topic import VEHICLE_TOPIC_SCHEMA, read_topic_replay
@@ -56,6 +57,7 @@ GROUP_WINDOWS = 200
 OUTPUT_SCHEMA = ("car_kind STRING, window_start TIMESTAMP, window_end TIMESTAMP, n_rows BIGINT, "
                  "first_time TIMESTAMP, last_time TIMESTAMP, car_sum BIGINT, revision INT")
 STATE_SCHEMA = "windows BINARY"
+HEADWAY_SCHEMA = "car_kind STRING, window_start TIMESTAMP, n_times BIGINT, shortest_ms BIGINT, longest_ms BIGINT"
 # One record per open window of a state group.
 WINDOW_DTYPE = np.dtype([("end", "i8"), ("n", "i8"), ("total", "i8"),
                          ("f_ts", "i8"), ("f_part", "i4"), ("f_off", "i8"), ("f_time", "i8"),
@@ -81,6 +83,22 @@ def final_windows_stream(records: DataFrame, end: EndOfInput | None = None,
     return vehicles.window_summary(vehicle_stream(records, end, delay_ms))
 
 
+def headways(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """The gaps between passing vehicles of one kind and window, in milliseconds."""
+    times = np.unique(_us(rows["event_time"]) // 1000)
+    gaps = np.diff(times)
+    least, greatest = (int(gaps.min()), int(gaps.max())) if len(gaps) else (None, None)
+    return pd.DataFrame({"car_kind": [key[0]], "window_start": [key[1]], "n_times": [len(times)],
+                         "shortest_ms": pd.array([least], "Int64"), "longest_ms": pd.array([greatest], "Int64")})
+
+
+def window_function_stream(records: DataFrame, end: EndOfInput | None = None, fn: Callable[[tuple, pd.DataFrame], pd.DataFrame] = headways,
+                           schema: str = HEADWAY_SCHEMA, delay_ms: int = DELAY_MS + LATENESS_MS) -> DataFrame:
+    """What ``fn`` makes of the rows of each kind and window, once it has closed."""
+    rows = vehicle_stream(records, end, delay_ms).select("car_kind", "event_time", "car_sum")
+    return stream_window_apply(rows, ["car_kind"], "event_time", vehicles.WINDOW, fn, schema)
+
+
 def _rows_as_windows(pdf: pd.DataFrame, window_ms: int) -> np.ndarray:
     """Each row as a one-row window record (count 1, its car sum, and itself
     as first and last arrival)."""
@@ -224,3 +242,10 @@ def vehicle_final_job(spark: SparkSession, source: str, work: str, end_input: bo
                          files_per_batch: int | None = None) -> DataFrame:
     """Run the final-only window job over a recorded vehicle topic."""
     return _run(spark, final_windows_stream, source, work, "vehicle_window_final_stream", end_input, files_per_batch)
+
+
+def vehicle_headway_job(spark: SparkSession, source: str, work: str, end_input: bool = False, files_per_batch: int | None = None,
+                        fn: Callable[[tuple, pd.DataFrame], pd.DataFrame] = headways, schema: str = HEADWAY_SCHEMA) -> DataFrame:
+    """Run a function over the rows of each closed window of a recorded vehicle topic."""
+    return _run(spark, lambda records, end: window_function_stream(records, end, fn, schema), source, work, "vehicle_headway_stream", end_input,
+                files_per_batch)
