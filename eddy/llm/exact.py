@@ -27,36 +27,36 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     text with splitters that Spark samples, and sorted on the whole text, which
     puts equal texts next to each other; Spark's window operator then compares
     each text with its neighbour in full. Copies of one text that would fill
-    more than a quarter of a partition are counted beforehand, with a partial
-    count in each task. There are at most four such texts for each partition;
-    their rows are spread over all partitions and need no text there.
+    more than a quarter of a partition are sorted in several buckets, by the hash
+    of their ids. What the buckets found is then put together, one row for each
+    text and bucket, whose texts are compared in full as well. At most four
+    texts for each partition are spread like this.
     """
-    norm, sha, hot_n, hot_keep, body, head, spread = fresh_names(
-        docs, "norm", "sha", "hot_n", "hot_keep", "body", "head", "spread")
-    spark = docs.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    norm, sha, hot, head, bucket, number, first_id, many = fresh_names(
+        docs, "norm", "sha", "hot", "head", "bucket", "number", "first_id", "many")
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = (docs.withColumn(norm, F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), BLANKS, " "))
             .withColumn(sha, F.sha2(F.col(norm), 256)))
     limit = docs.count() / (4 * partitions)
-    hot = (rows.groupBy(sha).agg(F.count("*").alias(hot_n), F.min(id_col).alias(hot_keep))
-           .where((F.col(hot_n) > 1) & (F.col(hot_n) > limit)))
-    is_hot = F.col(hot_n).isNotNull()
-    rows = (rows.join(F.broadcast(hot), sha, "left")
-            .withColumn(body, F.when(~is_hot, F.col(norm)))
-            .withColumn(head, F.left(F.col(body), F.lit(24)))
-            .withColumn(spread, F.when(is_hot, F.xxhash64(id_col)))
-            .drop(norm)
-            .repartitionByRange(partitions, head, sha, spread))
-    equal = Window.partitionBy(head, sha, spread, body)
+    often = rows.groupBy(sha).agg(F.count("*").alias(hot)).where(F.col(hot) > F.lit(max(limit, 1)))
+    rows = (rows.join(F.broadcast(often), sha, "left")
+            .withColumn(head, F.left(F.col(norm), F.lit(24)))
+            .withColumn(bucket, F.when(F.col(hot).isNotNull(), F.pmod(F.xxhash64(id_col), F.lit(partitions))).otherwise(-1))
+            .repartitionByRange(partitions, head, sha, bucket))
+    equal = Window.partitionBy(head, sha, bucket, norm)
     first = equal.orderBy(F.col(id_col).asc_nulls_last())
-    number, keep = fresh_names(rows, "number", "keep")
-    rows = (rows.withColumn(number, F.row_number().over(first))
-            .withColumn(keep, F.coalesce(F.col(hot_keep), F.first(id_col).over(first)))
-            .withColumn(hot_n, F.coalesce(F.col(hot_n), F.count("*").over(equal))))
+    rows = (rows.withColumn(number, F.row_number().over(first)).withColumn(first_id, F.first(id_col).over(first))
+            .withColumn(many, F.count("*").over(equal)))
+    same = Window.partitionBy("of", "text")
+    found = (rows.where((F.col(bucket) >= 0) & (F.col(number) == 1))
+             .select(F.col(sha).alias("of"), F.col(norm).alias("text"), F.col(bucket).alias("part"), F.col(first_id).alias("own"), F.col(many).alias("n"))
+             .select("of", "part", "own", F.min("own").over(same).alias("least"), F.sum("n").over(same).alias("total")))
+    rows = rows.join(F.broadcast(found), (F.col(sha) == F.col("of")) & (F.col(bucket) == F.col("part")) & F.col(first_id).eqNullSafe(F.col("own")), "left")
+    keep = F.when(F.col("of").isNull(), F.col(first_id)).otherwise(F.col("least"))
     return rows.select(*with_results(docs, {
-        "keep_id": F.col(keep),
-        "group_size": F.col(hot_n),
-        "kept": (F.col(number) == 1) & F.col(id_col).eqNullSafe(F.col(keep)),
+        "keep_id": keep,
+        "group_size": F.coalesce("total", many),
+        "kept": (F.col(number) == 1) & F.col(first_id).eqNullSafe(keep),
         "text_sha256": F.col(sha),
     }))
 

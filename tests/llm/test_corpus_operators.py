@@ -66,6 +66,29 @@ def test_near_duplicates_of_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_without_or_with_shared_ids(spark):
+    # A chain of fingerprints, each one or two bits from the next, found by changing words.
+    draw = random.Random(8)
+    print_of = lambda t: simhash.fingerprint(t, 3)
+    apart = lambda a, b: ((print_of(a) ^ print_of(b)) & (1 << 64) - 1).bit_count()
+    words = [f"w{i}" for i in range(400)]
+
+    def change(text):
+        at = draw.randrange(400)
+        return " ".join("other" if i == at else w for i, w in enumerate(text.split()))
+
+    first = " ".join(words)
+    middle = next(t for t in iter(lambda: change(first), None) if 0 < apart(first, t) <= 2)
+    last = next(t for t in iter(lambda: change(change(middle)), None) if 0 < apart(middle, t) <= 2 and apart(first, t) > 2)
+    rows = [(1, first), (None, middle), (3, last), (5, "an unrelated text of its own"), (5, last + " "), (None, "no id here"), (None, "no id here")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id bigint, text string, mark string")
+    found = Counter((r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect())
+    assert found == Counter([(1, 1), (None, 1), (3, 1), (5, 5), (5, 1), (None, None), (None, None)])
+    left = simhash.without_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter([(1, first), (5, rows[3][1]), (None, "no id here"), (None, "no id here")])
+
+
 def test_shares_stop_at_the_limit():
     shares = mixing.share_out({"a": 10, "b": 1000, None: 500}, (5, 2, 1), 3)
     assert shares["a"] == 30 and abs(sum(shares.values()) - 1510) < 1e-6 and abs(shares["b"] / shares[None] - 2) < 1e-9
