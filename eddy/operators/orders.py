@@ -196,3 +196,24 @@ def lateness_profile(orders: DataFrame, stretch: str = "1 minute") -> DataFrame:
         "amount", F.greatest("within", "earlier", "time").alias("top"), "time")
     return (behind.groupBy(F.expr("(top - time) div 1000000").alias("late_s"))
             .agg(F.count("*").alias("n_orders"), F.sum("amount").alias("total_amount")))
+
+
+def bought_together(orders: DataFrame) -> DataFrame:
+    """How many users ordered both products of a pair, and how much more often
+    than if users chose them independently. Orders without user or product are
+    left out; a pair appears once, the lesser product first.
+    Columns: product_a, product_b, n_both, n_a, n_b, lift.
+
+    Users with the same products are counted as one first, so pairs are formed
+    for each set of products, not for each user."""
+    chosen = orders.where(F.col("user_id").isNotNull() & F.col("product").isNotNull()).select("user_id", "product").distinct()
+    baskets = (chosen.groupBy("user_id").agg(F.sort_array(F.collect_list("product")).alias("basket"))
+               .groupBy("basket").agg(F.count("*").alias("n")))
+    buyers = baskets.select(F.explode("basket").alias("product"), "n").groupBy("product").agg(F.sum("n").alias("n"))
+    pairs = (baskets.select("n", "basket", F.posexplode("basket").alias("at", "product_a"))
+             .select("n", "product_a", F.explode(F.expr("slice(basket, at + 2, size(basket))")).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.sum("n").alias("n_both")))
+    sides = [buyers.withColumnsRenamed({"product": f"product_{s}", "n": f"n_{s}"}) for s in "ab"]
+    lift = F.col("n_both").cast("double") * baskets.agg(F.sum("n")).scalar() / (F.col("n_a").cast("double") * F.col("n_b"))
+    return (pairs.join(sides[0], "product_a").join(sides[1], "product_b")
+            .select("product_a", "product_b", "n_both", "n_a", "n_b", lift.alias("lift")))

@@ -32,18 +32,20 @@ SELECT 'Users(' || coalesce(id, 'null') || ',' || coalesce(user_id, 'null') || '
 FROM access_log
 """
 
-ACCESS_LOG_HOURLY_TRAFFIC_SQL = r"""
-WITH request AS (SELECT DISTINCT ON (id) user_id, log_time AS t FROM access_log),
-timed AS (
-  SELECT user_id, CASE
+REQUEST_TIMES_SQL = r"""
+SELECT id, user_id, CASE
     WHEN regexp_full_match(t, '[0-9]{13}') THEN epoch_ms(TRY_CAST(t AS BIGINT))
     WHEN regexp_full_match(t, '[0-9]{4}(-[0-9]{2}){2} [0-9]{2}(:[0-9]{2}){2}') THEN try_strptime(t, '%Y-%m-%d %H:%M:%S')
     WHEN regexp_full_match(t, '[0-9]{4}(-[0-9]{2}){2}T[0-9]{2}(:[0-9]{2}){2}[.][0-9]{3}Z') THEN try_strptime(t, '%Y-%m-%dT%H:%M:%S.%gZ')
     WHEN regexp_full_match(t, '([0-9]{2}/){2}[0-9]{4}(:[0-9]{2}){3} [+]0000') THEN try_strptime(t, '%d/%m/%Y:%H:%M:%S +0000')
-  END AS made FROM request)
+  END AS made
+FROM (SELECT DISTINCT ON (id) id, user_id, log_time AS t FROM access_log)
+"""
+
+ACCESS_LOG_HOURLY_TRAFFIC_SQL = f"""
 SELECT date_trunc('hour', made) AS hour, count(*)::BIGINT AS n_requests,
        (count(DISTINCT user_id) FILTER (user_id NOT IN ('', '-')))::BIGINT AS n_users
-FROM timed GROUP BY ALL
+FROM ({REQUEST_TIMES_SQL}) GROUP BY ALL
 """
 
 BILLING_HOURLY_AVG_SQL = """

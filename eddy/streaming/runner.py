@@ -162,18 +162,22 @@ def overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
+def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A Parquet table with a declared schema, without rows if nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_batches(spark: SparkSession, path: str, schema: StructType | str, before: int | None = None) -> DataFrame:
     """The rows that ``overwrite_batch`` wrote, with their ``batch_id``: those of
     all micro-batches, or of the ones before a given one. A table that no
     micro-batch wrote to has none."""
     fields = spark.createDataFrame([], schema).schema if isinstance(schema, str) else schema
-    fields = StructType([*fields.fields]).add("batch_id", "long")
-    try:
-        rows = spark.read.schema(fields).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], fields)
+    rows = read_stored(spark, path, StructType([*fields.fields]).add("batch_id", "long"))
     return rows if before is None else rows.where(F.col("batch_id") < before)
 
 
