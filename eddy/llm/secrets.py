@@ -43,6 +43,28 @@ def random_strings(n: int, seed: int = 11) -> list[str]:
     return ["".join(draw.choices(ALPHABETS[i % len(ALPHABETS)], k=draw.randint(20, 64))) for i in range(n)]
 
 
+def ordinary_strings(words: list[str], n: int, seed: int = 12) -> list[str]:
+    """Labelled samples of long strings that are no secrets: words joined to names,
+    paths and headings, numbers and dates between them, rules of one character,
+    and sequences of bases."""
+    draw, words = random.Random(seed), words or ["word"]
+    number = lambda: str(draw.randrange(10 ** draw.randint(1, 8))).zfill(draw.choice([0, 4, 12]))
+    date = lambda: f"{draw.randint(1990, 2035)}-{draw.randint(1, 12):02}-{draw.randint(1, 28):02}"
+    cases = (str.lower, str.capitalize, str.upper)
+
+    def joined() -> str:
+        case, mark = draw.choice(cases), draw.choice(["", "-", "_", "/"])
+        parts = [case(draw.choice(words)) for _ in range(draw.randint(2, 6))]
+        parts[0] = draw.choice([parts[0], parts[0].lower()])
+        if draw.random() < 0.4:
+            parts.insert(draw.randint(1, len(parts)), draw.choice([number, date])())
+        return mark.join(parts)
+
+    rule = lambda: draw.choice(string.ascii_letters + string.digits * 2 + "-_=+/" * 8) * draw.randint(20, 40)
+    bases = lambda: "".join(draw.choices("ACGT", k=draw.randint(20, 60)))
+    return [draw.choices([joined, rule, bases, number], [16, 2, 1, 1])[0]() for _ in range(n)]
+
+
 def train(ordinary: list[str], randoms: list[str]) -> np.ndarray:
     """How much likelier each step between two characters is in random strings
     than in ordinary identifiers, as a log-ratio."""
@@ -54,7 +76,7 @@ def find_secrets(text: str, model: np.ndarray, threshold: float) -> list[tuple[i
 
     The first three kinds follow fixed patterns; a ``random`` span is what lies
     between those spans in a run of key characters, if it has 20 or more and
-    their log-likelihood ratio is over the threshold.
+    their log-likelihood ratio is over the threshold for each step on average.
     """
     spans = [(*m.span(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(*m.span(), "access") for m in ACCESS.finditer(text)]
@@ -72,7 +94,7 @@ def find_secrets(text: str, model: np.ndarray, threshold: float) -> list[tuple[i
             cut, after = taken[at] if at < len(taken) and taken[at][0] < end else (end, end)
             if cut - start >= SHORTEST:
                 codes = np.frombuffer(text[start:cut].encode("ascii"), np.uint8)
-                if model[codes[:-1], codes[1:]].sum() > threshold:
+                if model[codes[:-1], codes[1:]].mean() > threshold:
                     spans.append((start, cut, "random"))
             start = after
             at += after < end
@@ -91,7 +113,7 @@ def sample_identifiers(docs: DataFrame, sample: int, id_col: str, text_col: str)
     return sorted(r["word"] for r in rows.where("NOT word RLIKE '[0-9]'").distinct().collect())
 
 
-def secret_scan(docs: DataFrame, threshold: float = 12.0, sample: int = 300, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def secret_scan(docs: DataFrame, threshold: float = 1.0, sample: int = 300, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the secrets of each whole text.
 
     Adds ``n_assign`` (a credential name given a value), ``n_access`` (access
@@ -101,13 +123,13 @@ def secret_scan(docs: DataFrame, threshold: float = 12.0, sample: int = 300, id_
     empty; columns with the names of results are replaced.
 
     What looks random is judged by two Markov chains over characters, one
-    trained on random strings, one on the identifiers of at most ``sample``
-    documents; every document is scanned. Only texts of the sample are shuffled.
+    trained on random strings, one on names, paths and numbers made from the words
+    of at most ``sample`` documents; every document is scanned. Only texts of the sample are shuffled.
     """
     spark = docs.sparkSession
     ship_package(spark)
     ordinary = sample_identifiers(docs, sample, id_col, text_col)
-    model = spark.sparkContext.broadcast(train(ordinary, random_strings(5000)))
+    model = spark.sparkContext.broadcast(train(ordinary_strings(ordinary, 20_000), random_strings(20_000)))
 
     @F.pandas_udf("n_assign long, n_access long, n_hex long, n_random long, base_sha256 string, spans string")
     def scan(texts: pd.Series) -> pd.DataFrame:
