@@ -81,6 +81,12 @@ def test_roster_parse_keeps_fields_verbatim(spark):
     assert picked == [(-8, -1), (1, 20), (2, 21), (6, 24), (7, 25)]
 
 
+def test_charsets_with_wide_line_ends_are_refused(spark, scratch):
+    for charset in ("UTF-16", "UTF-16LE", "UTF-32BE"):
+        with pytest.raises(ValueError, match="line ends"):
+            text.read_charset_lines(spark, scratch, charset)
+
+
 def test_charset_lines(spark, scratch):
     folder = os.path.join(scratch, "gb")
     os.makedirs(folder)
