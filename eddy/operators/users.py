@@ -33,6 +33,11 @@ def users_of_genders(users: DataFrame, genders: tuple[str, ...] = ("M", "F")) ->
     return users.where(F.col("gender").isin(*genders)).select("user_id", "gender", "age", "occupation").distinct()
 
 
+def users_by_age_desc(users: DataFrame, genders: tuple[str, ...] = ("M", "F")) -> DataFrame:
+    """``users_of_genders`` by descending age."""
+    return users_of_genders(users, genders).orderBy(F.col("age").desc())
+
+
 def distinct_users(users: DataFrame) -> DataFrame:
     """One row per distinct user record (all five columns)."""
     return users.select(*USER_COLUMNS).distinct()

@@ -25,8 +25,8 @@ def test_growing_files_give_each_line_once(spark, scratch):
     query, taken = None, []
     for step, share in enumerate((0.00015, 0.5, 0.51, 1)):
         for name, whole in data.items():
-            with open(os.path.join(folder, name), "wb") as f:
-                f.write(whole[:int(len(whole) * share)])
+            with open(os.path.join(folder, name), "ab") as f:
+                f.write(whole[f.tell():int(len(whole) * share)])
         if query and step == 2:
             query.stop()
             query = None
