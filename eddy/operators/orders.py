@@ -89,10 +89,10 @@ def hop_totals(orders: DataFrame, size: str = HOP_SIZE, slide: str = HOP_SLIDE)
     """Sum of amount per user, product and hopping window.
     Columns: user_id, product, w_start, w_end, sum_amount.
 
-    Batch input is summed up once by panes, the stretches of time that no window
+    Orders are summed up once by panes, the stretches of time that no window
     boundary cuts; windows then add up their panes, so no order is copied."""
+    pane = f"{math.gcd(duration_us(size), duration_us(slide))} microseconds"
     if not orders.isStreaming:
-        pane = f"{math.gcd(duration_us(size), duration_us(slide))} microseconds"
         panes = (orders.groupBy(*ORDER_KEYS, tumbling_start("event_time", pane).alias("pane"))
                  .agg(F.sum("amount").alias("amount")))
         starts = panes.select(*ORDER_KEYS, "amount", F.explode(sliding_starts("pane", size, slide)).alias("w_start"))
@@ -100,7 +100,9 @@ def hop_totals(orders: DataFrame, size: str = HOP_SIZE, slide: str = HOP_SLIDE)
                 .agg(F.sum("amount").cast("bigint").alias("sum_amount"))
                 .select(*ORDER_KEYS, "w_start",
                         (F.col("w_start") + F.expr(f"INTERVAL {size}")).alias("w_end"), "sum_amount"))
-    return (orders.groupBy(*ORDER_KEYS, F.window("event_time", size, slide).alias("w"))
+    panes = (orders.groupBy(*ORDER_KEYS, F.window("event_time", pane).alias("pane"))
+             .agg(F.sum("amount").alias("amount")).withColumn("at", F.window_time("pane")))
+    return (panes.groupBy(*ORDER_KEYS, F.window("at", size, slide).alias("w"))
             .agg(F.sum("amount").cast("bigint").alias("sum_amount"))
             .select(*ORDER_KEYS, F.col("w.start").alias("w_start"), F.col("w.end").alias("w_end"),
                     "sum_amount"))
