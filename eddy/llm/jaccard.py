@@ -21,6 +21,8 @@ PIECES = 3
 SKETCH = 8
 #: Bits of the table that tells which sets to read again: 4 MB at most.
 FILTER_BITS = 1 << 25
+#: A task passes on its rows once they hold so many numbers.
+OUTPUT = 1 << 20
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -143,15 +145,24 @@ def _marks(docs: DataFrame, words: int) -> DataFrame:
 
 def _signatures(docs: DataFrame, words: int, bands: Bands) -> DataFrame:
     """The ``signature``s of each ``node``; texts repeated in a batch sign once."""
+    def rows(found):
+        signatures, nodes = ([f[i] for f in found] for i in (0, 1))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(signatures).view(np.int64)), pa.array(np.concatenate(nodes))], ["signature", "node"])
+
     def sign(batches):
         for batch in batches:
-            found, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            found, size = [], 0
             for text in batch.column(0).unique().to_pylist():
                 features = shingle_set(text, words)
                 if len(features):
-                    found.append(bands.signatures(features))
-                    nodes.append(np.full(len(found[-1]), _name(features)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(nodes))], ["signature", "node"])
+                    signatures = bands.signatures(features)
+                    found.append((signatures, np.full(len(signatures), _name(features))))
+                    size += len(signatures)
+                if size > OUTPUT:
+                    yield rows(found)
+                    found, size = [], 0
+            if found:
+                yield rows(found)
 
     return docs.select("text").mapInArrow(sign, "signature bigint, node bigint")
 
@@ -169,16 +180,24 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, pe
         bits[(bucket - 1) * len(bitmap):bucket * len(bitmap)] = np.frombuffer(bytes(bitmap), np.uint8)
     table = docs.sparkSession.sparkContext.broadcast(bits)
 
+    def rows(found):
+        return pa.RecordBatch.from_arrays([pa.array([n for n, _ in found], pa.int64()), pa.array([f for _, f in found], pa.list_(pa.int64()))],
+                                          ["node", "features"])
+
     def read(batches):
         for batch in batches:
-            found = []
+            found, size = [], 0
             for text in batch.column(0).unique().to_pylist():
                 at = _name((text or "").encode()) % FILTER_BITS
                 if table.value[at >> 3] >> (at & 7) & 1:
                     features = shingle_set(text, words)
                     found.append((_name(features), features.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in found], pa.int64()), pa.array([f for _, f in found], pa.list_(pa.int64()))],
-                                             ["node", "features"])
+                    size += len(features)
+                if size > OUTPUT:
+                    yield rows(found)
+                    found, size = [], 0
+            if found:
+                yield rows(found)
 
     # Copies of a text can come from several batches.
     copy = F.row_number().over(Window.partitionBy("node").orderBy("node"))
