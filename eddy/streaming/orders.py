@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eddy.operators import orders
 from eddy.operators.topics import RECORD_KEY
+from eddy.session import setting
 from eddy.sources.topic import read_topic_replay
 from eddy.streaming.runner import (
     EndOfInput,
@@ -26,6 +27,8 @@ from eddy.streaming.runner import (
 # Event times may trail the greatest one seen by up to 3.5 s.
 WATERMARK_DELAY_MS = 3500
 
+MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
 WINDOW_JOBS = {
     "tumble": orders.tumble_totals,
     "hop": orders.hop_totals,
@@ -59,9 +62,13 @@ def report_stream(records: DataFrame, end: EndOfInput | None = None) -> DataFram
 def order_window_job(spark: SparkSession, source: str, work: str, kind: str, end_input: bool = False,
                      files_per_batch: int | None = None) -> DataFrame:
     """Window totals of a recorded order topic (``kind``: tumble, hop, session);
-    see ``run_recorded`` for resuming and ending the input."""
-    return run_recorded(spark, lambda end: window_totals_stream(read_topic_replay(spark, source, files_per_batch=files_per_batch), kind, end), work,
-                        f"order_{kind}_stream", end_input)
+    see ``run_recorded`` for resuming and ending the input.
+
+    Orders of one session are merged in each input partition before the shuffle,
+    so a (user, product) pair with most of the orders is no task's own work."""
+    with setting(spark, MERGE_BEFORE_SHUFFLE, "true"):
+        return run_recorded(spark, lambda end: window_totals_stream(read_topic_replay(spark, source, files_per_batch=files_per_batch), kind, end),
+                            work, f"order_{kind}_stream", end_input)
 
 
 def order_report_job(spark: SparkSession, source: str, work: str, end_input: bool = False,

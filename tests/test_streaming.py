@@ -117,6 +117,16 @@ def test_order_session_and_hop_streams(spark, scratch):
     assert total == 2 * (2 + 7 + 3 + 5 + 1 + 4)
 
 
+def test_sessions_of_one_busy_pair(spark, scratch):
+    src = os.path.join(scratch, "src")
+    for batch in range(3):
+        write_batch(src, batch, [order_record(1000 * batch + i, 20_000 * batch + i, "1@lamp@1") for i in range(900)]
+                    + [order_record(1000 * batch + 900, 20_000 * batch + 900, "2@pen@1")], TOPIC_COLUMNS)
+    rows = orders.order_window_job(spark, src, os.path.join(scratch, "s"), "session", end_input=True, files_per_batch=1)
+    assert _rows(rows.where("user_id = 1"), ["w_start", "w_end", "sum_amount"]) == [(at(20_000 * b), at(20_000 * b + 12_899), 900) for b in range(3)]
+    assert rows.count() == 6
+
+
 def test_report_stream_messages_are_adds(spark, scratch):
     src = os.path.join(scratch, "src")
     _order_source(src)
