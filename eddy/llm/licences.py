@@ -148,12 +148,14 @@ class Templates:
         pieces = np.unique(np.concatenate(pieces), axis=0)
         starts = np.unique(pieces[:, 0])
 
-        # A passage's norm is at least the root of its summed squares, which bounds the cosine from above.
-        squares, options = sums(idf[ids] ** 2), []
+        # A passage's norm is at least the root of its summed squares and, since few terms must then recur often, at least that
+        # sum by the norm of all terms of the text taken once. This bounds the cosine from above.
+        squares, once, options = sums(idf[ids] ** 2), np.linalg.norm(idf[np.unique(ids)]), []
         for i, (gain, length) in enumerate(zip(self.gain, self.lengths)):
             start, end = np.concatenate([pieces, np.stack([starts, np.minimum(starts + length, n)], axis=1)]).T
             product = sums(gain[known])(start, end)
-            bound = product / np.sqrt(squares(start, end))
+            summed = squares(start, end)
+            bound = product / np.maximum(np.sqrt(summed), summed / once)
             hopeful = bound > least
             options.append(np.stack([bound, np.full(len(start), i), start, end, product])[:, hopeful])
         options = np.concatenate(options, axis=1)

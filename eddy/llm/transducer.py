@@ -18,7 +18,9 @@ States and transitions are compiled when a text first needs them and kept in a
 hash table that numpy reads for thousands of chunks at a time. Chunks are cut
 at split points, where the transducer restarts: the state map of all that came
 before is constant there, so composing the maps of the chunks is a prefix sum
-over their token counts.
+over their token counts. A long piece is cut inside as well. There the maps of
+the chunks are worked out for the states that occur, which are few, since a row
+of tokens soon forgets where reading began.
 """
 
 from __future__ import annotations
@@ -252,12 +254,22 @@ class TokenTransducer:
         restart = np.zeros(len(data) + 1, bool)
         restart[cuts] = restart[-1] = True
         at = np.union1d(cuts[np.searchsorted(cuts, np.arange(0, cuts[-1] + 1, self.chunk))], starts)
-        length = np.diff(np.append(at, len(data)))
-        order = np.argsort(-length, kind="stable")
-        position, active = at[order], np.searchsorted(length[order][::-1], np.arange(length.max()), side="right")
-        active = len(at) - active
-        state, tokens = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+        ends = np.append(at[1:], len(data))
+        long = ends - at > 4 * self.chunk
+        if long.any():
+            at = np.union1d(at, np.concatenate([np.arange(a, b, self.chunk) for a, b in zip(at[long], ends[long])]))
         trace = np.zeros(len(data), np.int32) if ids else None
+        _, tokens = self.walk(data, restart, at, np.diff(np.append(at, len(data))), self.entry_states(data, restart, at), trace)
+        counts = np.add.reduceat(tokens, np.searchsorted(at, starts))
+        return counts, self.follow_back(self.last[trace], restart) if ids else None
+
+    def walk(self, data: np.ndarray, restart: np.ndarray, at: np.ndarray, length: np.ndarray, entry: np.ndarray,
+             trace: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Read chunks side by side, each from its entry state: the states
+        reached and the tokens emitted. ``trace`` takes the state after each byte."""
+        order = np.argsort(-length, kind="stable")
+        position, state, tokens = at[order], entry[order], np.zeros(len(at), np.int64)
+        active = len(at) - np.searchsorted(length[order][::-1], np.arange(length.max()), side="right")
         for k in active.tolist():
             here = position[:k]
             keys = state[:k]
@@ -265,23 +277,60 @@ class TokenTransducer:
             found = self.read((keys << 8) | data[here])
             np.right_shift(found, 16, out=state[:k])
             tokens[:k] += (found & 0xFFFF) - (1 << 15)
-            if ids:
+            if trace is not None:
                 trace[here] = state[:k]
             here += 1
-        in_order = np.empty_like(tokens)
-        in_order[order] = tokens
-        counts = np.add.reduceat(in_order, np.searchsorted(at, starts))
-        return counts, self.follow_back(self.last[trace], restart) if ids else None
+        back = np.argsort(order)
+        return state[back], tokens[back]
+
+    def entry_states(self, data: np.ndarray, restart: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The state in which each chunk begins.
+
+        Chunks within a piece are first read from the state that a short run-up
+        leads to. Going from left to right, the state that arrives is then
+        looked up in the map of each chunk, and what is missing is read again.
+        Equal chunks share their map, so that repetitive texts, where run-ups
+        may be out of step for good, need few readings too.
+        """
+        entry = np.zeros(len(at), np.int64)
+        inner = np.flatnonzero(~restart[at])
+        if not len(inner):
+            return entry
+        lead = np.full(len(inner), min(64, self.chunk))
+        entry[inner] = self.walk(data, restart, at[inner] - lead, lead, np.zeros(len(inner), np.int64))[0]
+        state, length = entry.tolist(), np.diff(np.append(at, len(data)))
+        before = [(i, data[at[i]:at[i + 1]].tobytes()) for i in (inner - 1).tolist()]
+        maps: dict[tuple[bytes, int], int] = {}
+        while True:
+            missing = {}
+            for i, content in before:
+                reached = maps.get((content, state[i]))
+                if reached is None:
+                    missing[content, state[i]] = i
+                else:
+                    state[i + 1] = reached
+            if not missing:
+                return np.array(state, np.int64)
+            unread = np.array(list(missing.values()))
+            reached, _ = self.walk(data, restart, at[unread], length[unread], np.array([s for _, s in missing], np.int64))
+            maps.update(zip(missing, reached.tolist()))
 
     def follow_back(self, last: np.ndarray, restart: np.ndarray) -> np.ndarray:
         """The tokens of all pieces in order, from the token that ends at each
         byte: the last token of a piece tells where the one before it ends."""
         ends = np.flatnonzero(restart[1:])
         chosen = np.zeros(len(last), bool)
-        while len(ends):
+        while len(ends) > 32:
             chosen[ends] = True
             begin = ends - self.lengths[last[ends]] + 1
             ends = begin[~restart[begin]] - 1
+        lengths = memoryview(self.lengths[last]) if len(ends) else None
+        for end in ends.tolist():  # the few long pieces left
+            found = [end]
+            while not restart[begin := end - lengths[end] + 1]:
+                end = begin - 1
+                found.append(end)
+            chosen[found] = True
         return last[chosen]
 
     def blocks(self, texts: list[str | None]):

@@ -122,13 +122,15 @@ def as_batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, ARROW[kind]) for c, (_, kind) in zip(columns, fields)], [name for name, _ in fields])
 
 
-def read_records(index: DataFrame, folder: str, gap: int = 1 << 16, most: int = 1 << 23) -> DataFrame:
+def read_records(index: DataFrame, folder: str, gap: int = 1 << 16, most: int = 1 << 23, unpacked: int = 1 << 25) -> DataFrame:
     """The records that the rows of an index name, as ``RECORD`` rows.
 
     The rows are sorted by file and offset. Ranges with no more than ``gap``
     unused bytes between them are read in one go of at most ``most`` bytes (or
-    one record), and each record is unpacked by itself. ``intact`` tells
-    whether a stored payload has the length and digest that its record states.
+    one record), and each record is unpacked by itself. Records are passed on as
+    soon as they hold ``unpacked`` bytes, so highly compressible pages do not pile
+    up. ``intact`` tells whether a stored payload has the length and digest that
+    its record states.
     """
     ship_package(index.sparkSession)
 
@@ -146,7 +148,14 @@ def read_records(index: DataFrame, folder: str, gap: int = 1 << 16, most: int =
             for file, start, end, parts in ranges:
                 with store.open_input_file(file) as source:
                     data = source.read_at(end - start, start)
-                yield as_batch([parse_record(gzip.decompress(data[at - start:at - start + size])) for at, size in parts], RECORD)
+                records, held = [], 0
+                for at, size in parts:
+                    records.append(parse_record(gzip.decompress(data[at - start:at - start + size])))
+                    held += len(records[-1][-1] or b"")
+                    if held >= unpacked:
+                        yield as_batch(records, RECORD)
+                        records, held = [], 0
+                yield as_batch(records, RECORD)
 
     places = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
     return places.mapInArrow(read, RECORD)

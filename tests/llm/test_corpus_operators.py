@@ -172,6 +172,13 @@ def test_archive_round_trip(spark, scratch):
     assert warc.archived_pages(pages.limit(0)).count() == 0
 
 
+def test_archive_of_repetitive_pages(spark, scratch):
+    pages = spark.range(60).selectExpr("id AS page_id", "'u' AS url", "concat(id, repeat('<p>again</p>', 100000)) AS html")
+    index = warc.write_archives(pages.coalesce(1), scratch)
+    read = warc.read_records(index, scratch, unpacked=3_000_000)
+    assert read.where("intact AND payload_bytes = octet_length(payload)").agg(F.count_distinct("page_id")).first()[0] == 60
+
+
 def test_pipeline_runs(spark, data_dir):
     import corpus_pipeline
 
