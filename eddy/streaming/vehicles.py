@@ -21,8 +21,9 @@ Two forms of the 3-second vehicle window job:
 State is kept per (kind, group of 200 consecutive windows): an array of the
 group's open windows, each a fixed-size record, so it stays bounded by the windows
 within their lateness period whatever the rate of rows, and one function call
-serves all windows of the group. The rows of a call arrive as Arrow chunks and
-are folded into per-window partials chunk by chunk.
+serves all windows of the group. Before the shuffle every task adds up its rows
+by window, chunk by chunk, so a kind with most of the traffic sends one record
+per window and chunk to its state, not its rows.
 """
 
 from __future__ import annotations
@@ -57,6 +58,7 @@ GROUP_WINDOWS = 200
 OUTPUT_SCHEMA = ("car_kind STRING, window_start TIMESTAMP, window_end TIMESTAMP, n_rows BIGINT, "
                  "first_time TIMESTAMP, last_time TIMESTAMP, car_sum BIGINT, revision INT")
 STATE_SCHEMA = "windows BINARY"
+PARTIAL_SCHEMA = "car_kind STRING, group_ms BIGINT, event_time TIMESTAMP, partial BINARY"
 HEADWAY_SCHEMA = "car_kind STRING, window_start TIMESTAMP, n_times BIGINT, shortest_ms BIGINT, longest_ms BIGINT"
 # One record per open window of a state group.
 WINDOW_DTYPE = np.dtype([("end", "i8"), ("n", "i8"), ("total", "i8"),
@@ -141,6 +143,23 @@ def _fold(win: np.ndarray, touched: np.ndarray, new: np.ndarray) -> tuple[np.nda
     return out, np.logical_or.reduceat(is_new[by_first], starts)
 
 
+def partial_windows(batches: Iterator[pd.DataFrame], window_ms: int, group_ms: int) -> Iterator[pd.DataFrame]:
+    """Each batch of rows added up by kind and window: the window record as
+    bytes, and the latest event time in it."""
+    for pdf in batches:
+        out = []
+        for kind, rows in pdf.groupby("car_kind", dropna=False, sort=False):
+            windows, _ = _fold(np.zeros(0, dtype=WINDOW_DTYPE), np.zeros(0, dtype=bool), _rows_as_windows(rows, window_ms))
+            latest = pd.Series(_us(rows["event_time"]) // 1000)
+            latest = latest.groupby(latest // window_ms).max()  # in the order of the windows
+            start = windows["end"] - window_ms
+            out.append(pd.DataFrame({"car_kind": None if pd.isna(kind) else kind, "group_ms": start - np.mod(start, group_ms),
+                                     "event_time": pd.to_datetime(latest.to_numpy(), unit="ms"),
+                                     "partial": [w.tobytes() for w in windows]}))
+        if out:
+            yield pd.concat(out)
+
+
 def make_lateness_function(delay_ms: int = DELAY_MS, lateness_ms: int = LATENESS_MS,
                            window_ms: int = WINDOW_MS):
     """The state function for ``lateness_stream``: one call per (kind,
@@ -156,14 +175,14 @@ def make_lateness_function(delay_ms: int = DELAY_MS, lateness_ms: int = LATENESS
                else np.zeros(0, dtype=WINDOW_DTYPE))
         touched = np.zeros(len(win), dtype=bool)
         if not state.hasTimedOut:
-            # Fold every chunk of rows in as it comes, so memory is bounded by
-            # the group's windows, not its rows.
+            # Fold every chunk of partial windows in as it comes, so memory is
+            # bounded by the group's windows.
             for pdf in pdfs:
                 if not len(pdf):
                     continue
-                rec = _rows_as_windows(pdf, window_ms)
+                rec = np.frombuffer(b"".join(pdf["partial"]), dtype=WINDOW_DTYPE)
                 if w is not None:
-                    # Rows of windows past their lateness are dropped.
+                    # Windows past their lateness take no more rows.
                     rec = rec[~(w > rec["end"] - 1 + lateness_ms)]
                 if len(rec):
                     win, touched = _fold(win, touched, rec)
@@ -202,11 +221,12 @@ def lateness_stream(records: DataFrame, end: EndOfInput | None = None, delay_ms:
     """Window revisions: one row per firing, numbered by ``revision``."""
     ship_package(records.sparkSession)
     spark_delay = delay_ms + lateness_ms + window_ms
-    ms = F.unix_millis("event_time")
     group = window_ms * GROUP_WINDOWS
-    rows = vehicle_stream(records, end, spark_delay).select(
-        "car_kind", (ms - F.pmod(ms, F.lit(group))).alias("group_ms"),
-        "event_time", "car_sum", "kafka_ts", "kafka_partition", "kafka_offset")
+    rows = vehicle_stream(records, end, spark_delay).select("car_kind", "event_time", "car_sum", "kafka_ts", "kafka_partition", "kafka_offset")
+    # Python output loses the mark of the event-time column, which state timeouts need.
+    mark = rows.schema["event_time"].metadata
+    rows = (rows.mapInPandas(lambda batches: partial_windows(batches, window_ms, group), PARTIAL_SCHEMA)
+            .withColumn("event_time", F.col("event_time").alias("event_time", metadata=mark)))
     return rows.groupBy("car_kind", "group_ms").applyInPandasWithState(
         make_lateness_function(delay_ms, lateness_ms, window_ms),
         OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +50,24 @@ def test_allowed_lateness_revises_and_drops(spark, scratch):
     ])
 
 
+def test_hot_kind_is_added_up_before_the_shuffle():
+    draw = random.Random(2)
+    rows = [("suv" if draw.random() < 0.95 else None, pd.Timestamp(draw.randrange(-4000, 20_000), unit="ms"), draw.choice([None, 1, 5]),
+             pd.Timestamp(draw.randrange(9), unit="s"), draw.randrange(3), offset) for offset in range(4000)]
+    columns = ["car_kind", "event_time", "car_sum", "kafka_ts", "kafka_partition", "kafka_offset"]
+    batches = [pd.DataFrame(rows[i:i + 1000], columns=columns) for i in range(0, 4000, 1000)]
+    sent = pd.concat(vehicles.partial_windows(iter(batches), 3000, 600_000))
+    assert len(sent) <= 4 * 2 * 9
+    for kind in ("suv", None):
+        own = [r for r in rows if r[0] == kind]
+        found = sent[sent["car_kind"].isna() if kind is None else sent["car_kind"] == kind]
+        windows = np.frombuffer(b"".join(found["partial"]), dtype=vehicles.WINDOW_DTYPE)
+        assert windows["n"].sum() == len(own) and windows["total"].sum() == sum(r[2] or 0 for r in own)
+        for (_, part), window in zip(found.iterrows(), windows):
+            latest = part["event_time"].value // 1_000_000
+            assert window["end"] - 3000 <= latest < window["end"] and part["group_ms"] == (window["end"] - 3000) // 600_000 * 600_000
+
+
 def test_allowed_lateness_survives_restart(spark, scratch):
     src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
     from eddy.sources.topic import VEHICLE_TOPIC_SCHEMA, read_topic_replay
