@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import os
 import random
 import re
@@ -9,6 +11,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import xxhash
 from pyspark.sql import functions as F
 
 from eddy.llm import exact, mixing, packing, patterns, simhash, warc
@@ -89,6 +92,26 @@ def test_near_duplicates_without_or_with_shared_ids(spark):
     assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter([(1, first), (5, rows[3][1]), (None, "no id here"), (None, "no id here")])
 
 
+def test_near_duplicates_equal_brute_force(spark):
+    draw = random.Random(12)
+    base = [[draw.choice(["a", "B", "é", "漢字", "x#", "the"]) + str(draw.randrange(30)) for _ in range(n)] for n in (1, 2, 3, 40, 300, 900)]
+    texts = [None, "", "\t", "İ k", "i̇ k"]
+    for words in base * 6:
+        at = draw.randrange(len(words))
+        texts.append(draw.choice([" ", "\n", "\x0b "]).join(words[:at] + draw.choice([[], ["new"], [words[at].upper()]]) + words[at + 1:]))
+
+    def expected_print(text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 3]).encode(), 42) for i in range(max(1, len(words) - 2))] if words else []
+        return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+    prints, group = [expected_print(t) for t in texts], list(range(len(texts)))
+    for _ in texts:  # the smallest id spreads along the links
+        group = [min(group[j] for j in range(len(texts)) if (prints[i] ^ prints[j]).bit_count() <= 2) for i in range(len(texts))]
+    found = {r.doc_id: (r.fingerprint, r.component_id) for r in simhash.near_duplicates(table(spark, texts)).collect()}
+    assert found == {i: (f"{prints[i]:016x}", group[i]) for i in range(len(texts))}
+
+
 def test_shares_stop_at_the_limit():
     shares = mixing.share_out({"a": 10, "b": 1000, None: 500}, (5, 2, 1), 3)
     assert shares["a"] == 30 and abs(sum(shares.values()) - 1510) < 1e-6 and abs(shares["b"] / shares[None] - 2) < 1e-9
@@ -111,6 +134,17 @@ def test_mix_comes_near_its_targets(spark):
     assert again == {(r.doc_id, r.copies) for r in rows} and mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_every_run_of_like_documents_gets_its_share(spark):
+    draw = random.Random(7)
+    docs = spark.createDataFrame([(i, "w " * draw.randint(0, 9), draw.choice(["a", "a", "b", None])) for i in range(900)], "doc_id bigint, text string, source string")
+    by_source = defaultdict(list)
+    for r in mixing.mixed(docs).collect():
+        by_source[r.source].append((r["size"], r.doc_id, r.copies, r.target / r.source_size))
+    for rows in by_source.values():
+        over = np.cumsum([copies - rate for _, _, copies, rate in sorted(rows)])
+        assert max(0, over.max()) - min(0, over.min()) < 1 + 1e-6
+
+
 def test_mix_takes_rows_without_ids_one_by_one(spark):
     texts = [("a", "w " * (1 + i % 9)) for i in range(40)] + [("b", "w " * (1 + i % 9)) for i in range(400)]
     docs = spark.createDataFrame([(None, s, t) for s, t in texts], "doc_id bigint, source string, text string")
@@ -179,8 +213,39 @@ def test_archive_of_repetitive_pages(spark, scratch):
     assert read.where("intact AND payload_bytes = octet_length(payload)").agg(F.count_distinct("page_id")).first()[0] == 60
 
 
+def test_archived_pages_equal_brute_force(spark):
+    draw = random.Random(9)
+    pages = [(i, None if i % 7 == 0 else f"http://x/{i} é?q=\t", draw.choice([None, "", "a", "é\r\n\r\n", "b" * draw.randint(1, 5000)])) for i in range(150)]
+    first = {}
+    for i, _, html in pages:
+        first.setdefault(html or "", i)
+    found = {r.page_id: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to, r.intact)
+             for r in warc.archived_pages(spark.createDataFrame(pages, "page_id bigint, url string, html string").repartition(5)).collect()}
+    for i, _, html in pages:
+        data, keeps = (html or "").encode(), first[html or ""] == i
+        digest = base64.b32encode(hashlib.sha1(data).digest()).decode()
+        assert found[i] == (len(data), digest, "response" if keeps else "revisit", None if keeps else first[html or ""], True)
+
+
 def test_pipeline_runs(spark, data_dir):
     import corpus_pipeline
 
     rows = corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001"))
     assert rows.count() > 0 and rows.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 1024").count() == 0
+
+
+def test_pipeline_stages_bear_odd_rows_and_empty_tables(spark, data_dir, scratch):
+    import corpus_pipeline
+
+    real = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet"))
+    nothing = real.select([F.lit(None).cast(f.dataType).alias(f.name) for f in real.schema]).limit(3)
+    some = real.where("doc_id < 40")
+    odd = (some.union(some).union(nothing).union(some.withColumn("doc_id", F.lit(None).cast(real.schema["doc_id"].dataType)))
+           .union(some.limit(1).withColumn("text", F.repeat("text", F.lit(300)))))
+    for number, docs in enumerate((odd, real.limit(0))):
+        for name, stage in corpus_pipeline.STAGES:
+            path = os.path.join(scratch, f"{number}-{name}")
+            stage(spark, docs, data_dir).write.parquet(path)
+            columns, docs = docs.columns, spark.read.parquet(path)
+            assert docs.columns == columns or name == "packing"
+        assert (docs.count() > 0) == (number == 0)
