@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import glob
 import math
+import os
 import random
 import re
+import tempfile
+import time
 from collections import Counter, defaultdict
 from itertools import combinations, product
 
@@ -12,7 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eddy.llm import dialogues, jaccard, search
+from eddy.llm import dialogues, frames, jaccard, search
 from test_text_operators import table
 
 BLANK = "\x20\x09\x0a\x0b\x0c\x0d"
@@ -190,3 +194,20 @@ def test_similar_sets_share_a_signature():
             y = np.unique(np.concatenate((x[lost:], draw.integers(0, 1 << 63, draw.integers(0, added + 1), np.uint64))))
             if 100 * (len(x) - lost) >= 80 * len(np.union1d(x, y)) and len(np.union1d(x, y)) > len(np.intersect1d(x, y)):
                 assert np.intersect1d(bands.signatures(x), bands.signatures(y)).size
+
+
+def test_kept_rows_leave_no_shuffle_files(spark):
+    def shuffled():
+        roots = os.environ.get("SPARK_LOCAL_DIRS", tempfile.gettempdir()).split(",")
+        return {path for root in roots for path in glob.glob(f"{root}/**/blockmgr-*/*/shuffle_*.data", recursive=True)}
+
+    before = shuffled()
+    spark.range(1000).repartition(4, "id").groupBy("id").count().count()
+    assert shuffled() - before
+    before = shuffled()
+    rows = frames.kept(spark.range(1000).repartition(3, "id").withColumn("twice", F.col("id") * 2))
+    deadline = time.monotonic() + 20  # files are removed in the background
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert rows.agg(F.sum("twice")).first()[0] == 999_000
