@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eddy.operators import changelog
+from eddy.session import setting
 from eddy.sources.topic import TOPIC_SCHEMA
 from eddy.streaming import accounts, archive, boards, orders, vehicles, words
 from streams import (
@@ -334,3 +335,14 @@ def test_replay_of_an_old_record_reads_only_its_block(spark, scratch):
     store(order_record(0, 1, "a"), order_record(far + 1, 4, "d"))
     rows = spark.read.schema(TOPIC_SCHEMA + ", block BIGINT").parquet(path).where("block != 1")
     assert _rows(rows, ["kafka_offset", "value"]) == [(0, "a"), (far, "c"), (far + 1, "d")]
+
+
+def test_state_has_one_partition_for_each_core_at_most(spark, scratch):
+    src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
+    _vehicle_source(src, LATE_TRACE[:2])
+    with setting(spark, "spark.sql.shuffle.partitions", "40"):
+        vehicles.vehicle_revisions_job(spark, src, work, files_per_batch=1)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    for operator in "01":
+        partitions = [n for n in os.listdir(os.path.join(work, "checkpoint", "state", operator)) if n.isdigit()]
+        assert 0 < len(partitions) <= spark.sparkContext.defaultParallelism
