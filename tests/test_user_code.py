@@ -80,6 +80,19 @@ def test_unfinished_files_do_not_count(spark, scratch):
     assert all([r.file_orders, r.file_amount] == totals[r.file] for r in rows)
 
 
+def test_many_small_files_are_read_by_few_tasks(scratch):
+    for i in range(300):
+        with open(os.path.join(scratch, f"{i:03}.txt"), "w", encoding="utf-8", newline="") as file:
+            file.write(f"first {i}\nsecond\n" + "cut")
+    with open(os.path.join(scratch, "large.txt"), "w", encoding="utf-8", newline="") as file:
+        file.write("a line\n" * 1000)
+    reader = growing.GrowingLinesReader({"path": scratch, "range_bytes": "2000"})
+    tasks = reader.partitions({}, reader.latestOffset())
+    assert 4 <= len(tasks) <= 12
+    lines = [row for task in tasks for row in reader.read(task)]
+    assert len(lines) == len(set(lines)) == 2 * 300 + 1000
+
+
 def plain_records(text: str) -> list[str]:
     """Records by reading one character after the other."""
     out, at_ = [], 0
