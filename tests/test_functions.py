@@ -150,6 +150,16 @@ def test_more_or_less_than_one_json_object_is_malformed(spark, value):
     assert [r.user for r in users] == [None, "7"]
 
 
+def test_no_pattern_runs_over_a_whole_message(spark, capsys):
+    from eddy.functions.records import ORDER_JSON_SCHEMA, json_pieces
+
+    rows = spark.createDataFrame([(' {"user":7}\r\n',), ('{"user":7}\f',), ("{",), ("}",)], "value string")
+    pieces = rows.select(*json_pieces("value", ORDER_JSON_SCHEMA))
+    assert [r.j_whole for r in pieces.collect()] == [True, False, False, False]
+    pieces.explain()
+    assert "RLIKE" not in capsys.readouterr().out
+
+
 def test_extreme_epoch_times_do_not_fail(spark):
     from eddy.functions.records import epoch_ms
 
