@@ -4,8 +4,9 @@ is malformed or came too late, is kept in a table beside them."""
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.functions.time import duration_us
@@ -20,6 +21,17 @@ PROGRESS = "greatest TIMESTAMP"
 TOTALS = "user_id INT, product STRING, w_start TIMESTAMP, sum_amount BIGINT"
 SET_ASIDE = "kafka_partition INT, kafka_offset BIGINT, kafka_ts TIMESTAMP, value STRING, reason STRING"
 
+# Offsets that are looked up together among those of earlier records.
+BLOCK = 1_000_000
+
+
+def near_offsets(batch: DataFrame) -> Column:
+    """Whether an offset lies within the offsets of a batch, taken block by block,
+    so that the replay of an old record adds its own block, not all since."""
+    offset = F.col("kafka_offset")
+    blocks = batch.where(offset.isNotNull()).groupBy(offset - F.pmod(offset, F.lit(BLOCK))).agg(F.min(offset), F.max(offset)).collect()
+    return reduce(lambda a, b: a | b, [offset.between(least, greatest) for _, least, greatest in blocks], F.lit(False))
+
 
 def account_for_batch(batch: DataFrame, batch_id: int, work: str, delay_ms: int, size: str) -> None:
     """Add a micro-batch of topic records to the tables in ``work``.
@@ -31,10 +43,8 @@ def account_for_batch(batch: DataFrame, batch_id: int, work: str, delay_ms: int,
     same."""
     spark = batch.sparkSession
     table = lambda name: os.path.join(work, name)
-    # Copies of a record come close together in offsets, which the file
-    # statistics of the sorted identities narrow down.
-    span = batch.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
-    seen = read_batches(spark, table("seen"), SEEN, batch_id).where(F.col("kafka_offset").between(*span)).select(*RECORD_KEY)
+    # The file statistics of the sorted identities narrow down what is read.
+    seen = read_batches(spark, table("seen"), SEEN, batch_id).where(near_offsets(batch)).select(*RECORD_KEY)
     greatest = read_batches(spark, table("progress"), PROGRESS, batch_id).agg(F.unix_micros(F.max("greatest"))).first()[0]
     new = with_orders(batch.dropDuplicates(list(RECORD_KEY)).join(seen, list(RECORD_KEY), "left_anti")).persist()
     try:
@@ -45,8 +55,9 @@ def account_for_batch(batch: DataFrame, batch_id: int, work: str, delay_ms: int,
         overwrite_batch(new.where(reason.isNotNull()).select("kafka_partition", "kafka_offset", "kafka_ts", "value", reason.alias("reason")),
                         table("set_aside"), batch_id)
         overwrite_batch(tumble_totals(new.where(reason.isNull()).select("o.*"), size), table("totals"), batch_id)
-        overwrite_batch(new.select(*RECORD_KEY).sortWithinPartitions("kafka_offset"), table("seen"), batch_id)
         overwrite_batch(new.where("o.ok").agg(F.max("o.event_time").alias("greatest")), table("progress"), batch_id)
+        # Last, since writing to a table that persisted rows were made from discards them.
+        overwrite_batch(new.select(*RECORD_KEY).sortWithinPartitions("kafka_offset"), table("seen"), batch_id)
     finally:
         new.unpersist()
 

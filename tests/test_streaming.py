@@ -305,6 +305,20 @@ def test_totals_and_records_set_aside_account_for_all_input(spark, scratch):
         (1, "pen", at(0), 5), (1, "pen", at(10000), 5), (1, "pen", at(20000), 1), (1, "pen", at(30000), 4), (2, "ink", at(0), 7)])
 
 
+def test_each_record_of_a_micro_batch_is_accounted_for_in_one_pass(spark, scratch):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(value):
+        reads.add(1)
+        return value
+
+    for batch_id in range(2):
+        rows = [tuple(order_record(2 * batch_id + i, 1000, "1@pen@2").values()) for i in range(2)]
+        batch = spark.createDataFrame(rows, TOPIC_SCHEMA).withColumn("value", F.udf(read, "string")("value"))
+        accounts.account_for_batch(batch, batch_id, scratch, 3500, "10 seconds")
+    assert reads.value == 4
+
+
 def test_sql_over_the_order_stream(spark, scratch):
     src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
     _order_source(src)
