@@ -23,7 +23,7 @@ def register_order_stream(records: DataFrame, name: str = "order_stream") -> str
     """Name the valid orders of a topic stream as a table for SQL statements.
 
     Orders count however late they arrive, so the state remembers the identity
-    of every record; keep it in a RocksDB state store for long topics."""
+    of every record; keep it on disk for long topics (``run_until_done``)."""
     orders_of(records, dedupe=False).dropDuplicates(list(RECORD_KEY)).createOrReplaceTempView(name)
     return name
 
@@ -43,6 +43,6 @@ def order_board_job(spark: SparkSession, source: str, work: str, statement: str
     def sink(batch: DataFrame, batch_id: int) -> None:
         overwrite_batch(batch, out, batch_id)
 
-    run_until_done(per_batch(changed, sink, os.path.join(work, "checkpoint"), "update", "order_board"))
+    run_until_done(per_batch(changed, sink, os.path.join(work, "checkpoint"), "update", "order_board"), state_on_disk=True)
     latest = read_batches(spark, out, changed.schema).groupBy(*keys).agg(F.max_by(F.struct(*[c for c in changed.columns if c not in keys]), "batch_id").alias("row"))
     return latest.select(*keys, "row.*").select(*changed.columns)

@@ -360,3 +360,16 @@ def test_state_has_one_partition_for_each_core_at_most(spark, scratch):
     for operator in "01":
         partitions = [n for n in os.listdir(os.path.join(work, "checkpoint", "state", operator)) if n.isdigit()]
         assert 0 < len(partitions) <= spark.sparkContext.defaultParallelism
+
+
+def _state_stores(work):
+    with open(os.path.join(work, "checkpoint", "offsets", "0"), encoding="utf-8") as file:
+        return file.read()
+
+
+def test_board_remembers_records_on_disk(spark, scratch):
+    src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
+    _order_source(src)
+    boards.order_board_job(spark, src, work)
+    assert "RocksDBStateStoreProvider" in _state_stores(work)
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
