@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eddy.operators import changelog
 from eddy.session import setting
 from eddy.sources.topic import TOPIC_SCHEMA
-from eddy.streaming import accounts, archive, boards, orders, vehicles, words
+from eddy.streaming import accounts, archive, boards, handoff, orders, vehicles, words
 from streams import (
     LINE_COLUMNS, TOPIC_COLUMNS, VEHICLE_COLUMNS, at, epoch_ms, line_record, order_record,
     vehicle_record, write_batch,
@@ -373,3 +373,15 @@ def test_board_remembers_records_on_disk(spark, scratch):
     boards.order_board_job(spark, src, work)
     assert "RocksDBStateStoreProvider" in _state_stores(work)
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_handed_off_orders_are_remembered_on_disk(spark, scratch):
+    src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
+    _order_source(src)
+    # A product made up to look like part of a control line.
+    write_batch(src, 9, [order_record(9, 50_000, '3@"file_orders": 5@8'), order_record(0, 1000, "1@pen@2")], TOPIC_COLUMNS)
+    rows = handoff.order_files_job(spark, src, work)
+    assert "RocksDBStateStoreProvider" in _state_stores(work)
+    assert rows.where("kafka_offset = 9").first().product == '"file_orders": 5'
+    assert rows.groupBy("file", "file_orders").count().where("count != file_orders").count() == 0
+    assert rows.count() == rows.select("kafka_offset").distinct().count()
