@@ -18,7 +18,7 @@ Two forms of the 3-second vehicle window job:
     get the job's watermark, and schedules event-time timeouts for the firing
     and the clean-up thresholds.
 
-State is kept per (kind, group of 200 consecutive windows): an array of the
+State is kept per (kind, group of 2,400 consecutive windows): an array of the
 group's open windows, each a fixed-size record, so it stays bounded by the windows
 within their lateness period whatever the rate of rows, and one function call
 serves all windows of the group. Before the shuffle every task adds up its rows
@@ -52,8 +52,9 @@ DELAY_MS = 3500
 LATENESS_MS = 5000
 WINDOW_MS = 3000
 # Windows are kept in state groups of one kind and this many consecutive
-# windows (ten minutes for 3 s windows): one state call serves all of them.
-GROUP_WINDOWS = 200
+# windows (two hours for 3 s windows): one state call serves all of them. A call
+# has a fixed cost, however few windows it serves, so groups must not be small.
+GROUP_WINDOWS = 2400
 
 OUTPUT_SCHEMA = ("car_kind STRING, window_start TIMESTAMP, window_end TIMESTAMP, n_rows BIGINT, "
                  "first_time TIMESTAMP, last_time TIMESTAMP, car_sum BIGINT, revision INT")

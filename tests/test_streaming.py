@@ -69,6 +69,18 @@ def test_hot_kind_is_added_up_before_the_shuffle():
             assert window["end"] - 3000 <= latest < window["end"] and part["group_ms"] == (window["end"] - 3000) // 600_000 * 600_000
 
 
+def test_windows_of_an_hour_share_a_state_group(spark, scratch):
+    from eddy.sources.topic import VEHICLE_TOPIC_SCHEMA, read_topic_replay
+    from eddy.streaming.runner import run_until_done, write_append_table
+
+    src, work = os.path.join(scratch, "in"), os.path.join(scratch, "w")
+    _vehicle_source(src, [("suv", minute * 60_000, 1) for minute in range(0, 60, 12)])
+    stream = vehicles.lateness_stream(read_topic_replay(spark, src, VEHICLE_TOPIC_SCHEMA))
+    query = run_until_done(write_append_table(stream, os.path.join(work, "out"), os.path.join(work, "checkpoint")))
+    states = [s for p in query.recentProgress for s in p.stateOperators if s.operatorName == "applyInPandasWithState"]
+    assert states[0].numRowsTotal == 1
+
+
 def test_allowed_lateness_survives_restart(spark, scratch):
     src, work = os.path.join(scratch, "src"), os.path.join(scratch, "work")
     from eddy.sources.topic import VEHICLE_TOPIC_SCHEMA, read_topic_replay
