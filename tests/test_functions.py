@@ -178,3 +178,13 @@ def test_long_runs_of_delimiters_split_quickly(spark):
     began = time.monotonic()
     sizes = rows.select(F.size(split_fields("one", " ")).alias("a"), F.size(split_fields("two", "--")).alias("b")).first()
     assert tuple(sizes) == (100_001, 100_001) and time.monotonic() - began < 20
+
+
+def test_messages_are_parsed_once_outside_the_generator(spark, capsys):
+    """A generator that holds the parse would be interpreted row by row."""
+    feed = _feed(spark, ["1@pen@3"])
+    for rows in (orders.orders_of(feed, dedupe=False).where("amount > 1"), vehicles.parse_vehicles(feed).where("car_sum > 1")):
+        rows.explain()
+        plan = capsys.readouterr().out
+        assert plan.count("from_json(") == 1
+        assert not any("Generate" in line and "from_json(" in line for line in plan.splitlines())
