@@ -94,10 +94,35 @@ def write_through(rows: DataFrame, folder: str, make: Callable[[], TaskWriter],
             .option("checkpointLocation", checkpoint).queryName(name))
 
 
+def listed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The names (``file``) of all files that count."""
+    return spark.read.schema(LISTED).json(os.path.join(folder, "lists"))
+
+
 def listed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines (``value``) of all files that count, with the ``file`` name."""
     if not os.path.isdir(os.path.join(folder, "files")):
         return spark.createDataFrame([], "file STRING, value STRING")
     lines = spark.read.option("lineSep", "\n").text(os.path.join(folder, "files")).select(
         F.element_at(F.split("_metadata.file_path", "/"), -1).alias("file"), "value")
-    return lines.join(spark.read.schema(LISTED).json(os.path.join(folder, "lists")), "file", "left_semi")
+    return lines.join(listed_files(spark, folder), "file", "left_semi")
+
+
+def closing_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The last line (``value``) of each file that counts, with the ``file`` name.
+    Only the ends of the files are read."""
+    if not os.path.isdir(os.path.join(folder, "files")):
+        return spark.createDataFrame([], "file STRING, value STRING")
+    ship_package(spark)
+    closing = F.udf(lambda name: last_line(os.path.join(folder, "files", name)), "string")
+    return listed_files(spark, folder).select("file", closing("file").alias("value"))
+
+
+def last_line(path: str) -> str:
+    """The last line of a text file, looked up from its end."""
+    with open(path, "rb") as file:
+        size, back, tail = file.seek(0, os.SEEK_END), 4096, b""
+        while len(tail) < size and b"\n" not in tail[:-1]:
+            file.seek(max(0, size - back))
+            tail, back = file.read(), 2 * back
+    return tail.removesuffix(b"\n").rpartition(b"\n")[2].decode("utf-8")

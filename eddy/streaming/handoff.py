@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eddy.operators.orders import orders_of
 from eddy.operators.topics import RECORD_KEY, compute_once
-from eddy.sinks.writers import TaskWriter, listed_lines, write_through
+from eddy.sinks.writers import TaskWriter, closing_lines, listed_lines, write_through
 from eddy.sources.topic import read_topic_replay
 from eddy.streaming.runner import run_until_done
 
@@ -50,10 +50,8 @@ def order_files_job(spark: SparkSession, source: str, work: str, files_per_batch
 def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
     """The orders of all finished files with the name of their file and the two
     figures of its control line."""
-    lines = listed_lines(spark, folder)
     parsed = lambda rows, schema: compute_once(rows, ("file",), [F.from_json("value", schema).alias("o")]).select("file", "o.*")
-    # Only lines that can be control lines are parsed as such.
-    control = parsed(lines.where(F.col("value").contains('"file_orders"')), CONTROL).where("file_orders IS NOT NULL")
-    orders = parsed(lines, ORDER).where("kafka_offset IS NOT NULL")
+    control = parsed(closing_lines(spark, folder), CONTROL).where("file_orders IS NOT NULL")
+    orders = parsed(listed_lines(spark, folder), ORDER).where("kafka_offset IS NOT NULL")
     return orders.join(control, "file").select("kafka_partition", "kafka_offset", "user_id", "product", "amount",
                                                F.timestamp_micros("event_us").alias("event_time"), "file", "file_orders", "file_amount")

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eddy.operators import students, users
+from eddy.sinks import writers
 from eddy.sources import growing, records
 from eddy.streaming import accounts, boards, handoff, vehicles, words
 from streams import LINE_COLUMNS, TOPIC_COLUMNS, VEHICLE_COLUMNS, at, line_record, order_record, vehicle_record, write_batch
@@ -80,6 +81,26 @@ def test_unfinished_files_do_not_count(spark, scratch):
     assert all([r.file_orders, r.file_amount] == totals[r.file] for r in rows)
 
 
+def test_orders_are_read_back_in_one_scan(spark, scratch, capsys):
+    src, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
+    write_batch(src, 0, [order_record(i, i, f"{i}@pen@{i}") for i in range(50)], TOPIC_COLUMNS)
+    rows = handoff.order_files_job(spark, src, work)
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan text") == 1
+    assert "SortMergeJoin" not in plan
+    assert rows.agg(F.sum("amount")).first()[0] == sum(range(50))
+
+
+@pytest.mark.parametrize("text, last", [("a\nü\n", "ü"), ("only\n", "only"), ("a\n\n", ""), ("a\nopen", "open"), ("", ""),
+                                        ("a\n" + "é" * 9000 + "\n", "é" * 9000), ("x" * 4094 + "\nb\n", "b"), ("x" * 9000, "x" * 9000)])
+def test_last_line_is_found_from_the_end(scratch, text, last):
+    path = os.path.join(scratch, "f")
+    with open(path, "w", encoding="utf-8", newline="") as file:
+        file.write(text)
+    assert writers.last_line(path) == last
+
+
 def test_many_small_files_are_read_by_few_tasks(scratch):
     for i in range(300):
         with open(os.path.join(scratch, f"{i:03}.txt"), "w", encoding="utf-8", newline="") as file:
