order_request_attribution: orders and requests are parsed and shuffled once

Symptom: Matching orders with web requests parsed and de-duplicated both inputs twice and shuffled 431 MB for 2.3 million orders.
Evidence: The join on the user added a filter against null users to one of the two uses of the rows, so their shuffles differed and Spark could not reuse them; 5,607,142 rows were read.
Fix: Orders without a user get an empty key that no request has, so no filter is added and both uses share the shuffles. Rows carry flat columns instead of nested copies of user and time, and stretches without an earlier request are left out before the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 989 -> 801 s, shuffle 4.58 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.51 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4506 -> 3226 s, shuffle 28.07 -> 20.05 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 3.08 GB, longest task 38 -> 38 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 914 -> 729 s, shuffle 4.46 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.51 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -20,16 +20,20 @@ def order_requests(orders: DataFrame, log: DataFrame, stretch: str = "1 hour") -
     Orders and requests of a user are put in order within stretches of time, so
     a busy user is spread over many tasks; only the last request of each stretch
     is carried on to later ones."""
-    columns = ("kafka_partition", "kafka_offset", "user_id", "event_time")
+    # Orders without a user come under '', which no request does. The key is then never
+    # null, so the join below adds no filter on it and both uses of the rows share the
+    # shuffles of orders and requests.
+    user = F.coalesce(F.col("user_id").cast("string"), F.lit(""))
     request = F.struct(F.unix_micros("made").alias("at"), F.col("id"))
-    made = (log.select("id", "user_id", log_time("log_time").alias("made")).distinct().where("made IS NOT NULL")
-            .select(F.col("user_id").alias("user"), F.unix_micros("made").alias("at"), request.alias("request")))
-    bought = orders.select(F.col("user_id").cast("string").alias("user"), F.unix_micros("event_time").alias("at"), F.struct(*columns).alias("order"))
-    rows = bought.unionByName(made, allowMissingColumns=True).withColumn("stretch", F.floor(F.col("at") / duration_us(stretch)))
+    made = (log.select("id", "user_id", log_time("log_time").alias("made")).distinct().where("made IS NOT NULL AND user_id != ''")
+            .select(F.col("user_id").alias("user"), F.col("made").alias("event_time"), request.alias("request")))
+    bought = orders.select("kafka_partition", "kafka_offset", "user_id", "event_time", user.alias("user"))
+    rows = bought.unionByName(made, allowMissingColumns=True).withColumn("stretch", F.floor(F.unix_micros("event_time") / duration_us(stretch)))
     last = rows.groupBy("user", "stretch").agg(F.max("request").alias("last"))
     earlier = Window.partitionBy("user").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    carried = last.select("user", "stretch", F.max("last").over(earlier).alias("carried")).where("user IS NOT NULL")
+    carried = last.select("user", "stretch", F.max("last").over(earlier).alias("carried")).where("carried IS NOT NULL")
     # Requests at the time of the order are within the default range of the window.
-    found = rows.withColumn("found", F.max("request").over(Window.partitionBy("user", "stretch").orderBy("at"))).where("order IS NOT NULL")
+    found = rows.withColumn("found", F.max("request").over(Window.partitionBy("user", "stretch").orderBy("event_time"))).where("request IS NULL")
     found = found.join(carried, ["user", "stretch"], "left").withColumn("found", F.coalesce("found", "carried"))
-    return found.select("order.*", F.col("found.id").alias("request_id"), F.expr("(at - found.at) div 1000").alias("wait_ms"))
+    return found.select("kafka_partition", "kafka_offset", "user_id", "event_time", F.col("found.id").alias("request_id"),
+                        F.expr("(unix_micros(event_time) - found.at) div 1000").alias("wait_ms"))

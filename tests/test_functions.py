@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eddy.functions.text import render_record, split_fields, split_tokens, strict_int, strip_one_cr
-from eddy.operators import orders, vehicles
+from eddy.operators import attribution, orders, vehicles
 
 
 def test_tokens_follow_jvm_split(spark):
@@ -188,3 +188,16 @@ def test_messages_are_parsed_once_outside_the_generator(spark, capsys):
         plan = capsys.readouterr().out
         assert plan.count("from_json(") == 1
         assert not any("Generate" in line and "from_json(" in line for line in plan.splitlines())
+
+
+def test_orders_and_requests_are_shuffled_once_to_be_matched(spark, capsys):
+    feed = _feed(spark, ["1@pen@3", "2@cup@1", '{"amount":5}', "3@ink@2"])
+    # Made-up requests: one made twice, two at the same time, one without a user, one after the orders.
+    log = spark.createDataFrame([("a", "1", "2020-01-01 00:00:00"), ("a", "1", "2020-01-01 00:00:00"), ("b", "1", "2020-01-01 00:00:00"),
+                                 ("c", "", "2020-01-01 00:00:00"), ("d", "2", "2999-01-01 00:00:00"), ("e", "2", "no time"), ("f", "03", "2020-01-01 00:00:00")],
+                                "id string, user_id string, log_time string")
+    rows = attribution.order_requests(orders.orders_of(feed), log)
+    assert sorted((r.user_id or 0, r.request_id) for r in rows.collect()) == [(0, None), (1, "b"), (2, None), (3, None)]
+    rows.explain()
+    plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert plan.count("from_json(") == 1 and plan.count("ReusedExchange") == 2
