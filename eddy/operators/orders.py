order_hop_totals: windows are built without a shuffle of their own

Symptom: Totals over hopping windows shuffled 233 MB for 2.3 million orders, nearly half of it for windows made from panes.
Evidence: Panes were shuffled (50 MB), then copied into every window that holds them and shuffled again (98 MB).
Fix: The panes of four successive windows are summed up in one row per user and product, partly before the shuffle, and the windows are added up within that row. Windows of more than a few panes are built as before.
Effect: at 1 GB of input CPU 586 -> 551 s, shuffle 2.41 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 604 -> 537 MB; at 6 GB of input CPU 2659 -> 2313 s, shuffle 14.40 -> 9.73 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.30 GB, longest task 37 -> 38 s, peak JVM execution memory of a task 973 -> 570 MB; with hot keys, at 1 GB of input CPU 607 -> 518 s, shuffle 2.41 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 604 -> 537 MB.

@@ -23,6 +23,8 @@ ORDER_KEYS = ("user_id", "product")
 
 TUMBLE = "10 seconds"
 HOP_SIZE, HOP_SLIDE = "10 seconds", "5 seconds"
+# Successive hopping windows that are summed up in one row, and the most panes of such a row.
+HOPS_IN_ROW, PANES_IN_ROW = 4, 8
 SESSION_GAP = "12 seconds"
 
 REPORT_TIME = "yyyy-MM-dd HH:mm:ss.S"
@@ -90,16 +92,19 @@ def hop_totals(orders: DataFrame, size: str = HOP_SIZE, slide: str = HOP_SLIDE)
     Columns: user_id, product, w_start, w_end, sum_amount.
 
     Orders are summed up once by panes, the stretches of time that no window
-    boundary cuts; windows then add up their panes, so no order is copied."""
-    pane = f"{math.gcd(duration_us(size), duration_us(slide))} microseconds"
+    boundary cuts; windows then add up their panes. If windows have few panes, those
+    of several successive windows are put in one row, which saves a shuffle."""
+    pane_us = math.gcd(duration_us(size), duration_us(slide))
+    pane = f"{pane_us} microseconds"
     if not orders.isStreaming:
-        panes = (orders.groupBy(*ORDER_KEYS, tumbling_start("event_time", pane).alias("pane"))
-                 .agg(F.sum("amount").alias("amount")))
-        starts = panes.select(*ORDER_KEYS, "amount", F.explode(sliding_starts("pane", size, slide)).alias("w_start"))
-        return (starts.groupBy(*ORDER_KEYS, "w_start")
-                .agg(F.sum("amount").cast("bigint").alias("sum_amount"))
-                .select(*ORDER_KEYS, "w_start",
-                        (F.col("w_start") + F.expr(f"INTERVAL {size}")).alias("w_end"), "sum_amount"))
+        if duration_us(size) + (HOPS_IN_ROW - 1) * duration_us(slide) <= PANES_IN_ROW * pane_us:
+            totals = _hops_in_rows(orders, duration_us(size), duration_us(slide), pane_us)
+        else:
+            panes = (orders.groupBy(*ORDER_KEYS, tumbling_start("event_time", pane).alias("pane"))
+                     .agg(F.sum("amount").alias("amount")))
+            starts = panes.select(*ORDER_KEYS, "amount", F.explode(sliding_starts("pane", size, slide)).alias("w_start"))
+            totals = starts.groupBy(*ORDER_KEYS, "w_start").agg(F.sum("amount").cast("bigint").alias("sum_amount"))
+        return totals.select(*ORDER_KEYS, "w_start", (F.col("w_start") + F.expr(f"INTERVAL {size}")).alias("w_end"), "sum_amount")
     panes = (orders.groupBy(*ORDER_KEYS, F.window("event_time", pane).alias("pane"))
              .agg(F.sum("amount").alias("amount")).withColumn("at", F.window_time("pane")))
     return (panes.groupBy(*ORDER_KEYS, F.window("at", size, slide).alias("w"))
@@ -108,6 +113,25 @@ def hop_totals(orders: DataFrame, size: str = HOP_SIZE, slide: str = HOP_SLIDE)
                     "sum_amount"))
 
 
+def _hops_in_rows(orders: DataFrame, size_us: int, slide_us: int, pane_us: int) -> DataFrame:
+    """Hopping window totals with a single shuffle: a row holds the panes of
+    ``HOPS_IN_ROW`` windows of a user and product, the first of which starts at
+    ``first``. Only orders in panes that two such rows need are copied."""
+    span_us = size_us + (HOPS_IN_ROW - 1) * slide_us
+    firsts = sliding_starts("event_time", f"{span_us} microseconds", f"{HOPS_IN_ROW * slide_us} microseconds")
+    placed = (orders.select(*ORDER_KEYS, "amount", "event_time", F.explode(firsts).alias("first"))
+              .withColumn("pane", F.expr(f"(unix_micros(event_time) - unix_micros(first)) div {pane_us}")))
+    rows = placed.groupBy(*ORDER_KEYS, "first").agg(
+        *[F.sum(F.when(F.col("pane") == i, F.col("amount"))).alias(f"pane_{i}") for i in range(span_us // pane_us)])
+    windows = []
+    for start_us in range(0, HOPS_IN_ROW * slide_us, slide_us):
+        panes = [F.col(f"pane_{i}") for i in range(start_us // pane_us, (start_us + size_us) // pane_us)]
+        total = sum((F.coalesce(p, F.lit(0)) for p in panes), F.lit(0))
+        # Every order has an amount, so only windows without orders have no total.
+        windows += [F.timestamp_micros(F.unix_micros("first") + start_us), F.when(F.coalesce(*panes).isNotNull(), total)]
+    return rows.select(*ORDER_KEYS, F.stack(F.lit(HOPS_IN_ROW), *windows).alias("w_start", "sum_amount")).where("sum_amount IS NOT NULL")
+
+
 def session_totals(orders: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     """Sum of amount per user, product and session. A session runs from its
     first order to its last order plus the gap; an order at most ``gap``

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -124,6 +125,27 @@ def test_window_arithmetic_matches_window(spark):
     assert sorted(tuple(r) for r in hop.collect()) == sorted(tuple(r) for r in ref.collect())
 
 
+@pytest.mark.parametrize("size, slide, shuffles", [("10 seconds", "5 seconds", 1), ("25 seconds", "5 seconds", 1), ("5 seconds", "5 seconds", 1),
+                                                   ("2 seconds", "4 seconds", 1), ("7 seconds", "3 seconds", 2), ("1 minute", "1 second", 2)])
+def test_hopping_totals_match_their_windows(spark, capsys, size, slide, shuffles):
+    from eddy.functions.time import duration_us
+
+    draw = random.Random(size)
+    times = [dt.datetime(1969, 12, 31, 23, 59, 30) + dt.timedelta(milliseconds=500 * draw.randrange(300)) for _ in range(200)]
+    rows = [(draw.choice([1, 2, None]), draw.choice(["pen", "", None]), draw.randint(-2**31, 2**31 - 1) if i % 9 else 0, t) for i, t in enumerate(times)]
+    df = spark.createDataFrame(rows, "user_id int, product string, amount int, event_time timestamp")
+    totals = orders.hop_totals(df, size, slide)
+    # Every order is compared with every window.
+    step, length = duration_us(slide), duration_us(size)
+    start, at = F.col("start"), F.unix_micros("event_time")
+    expected = (df.crossJoin(spark.range(-600, 600).select((F.col("id") * step).alias("start"))).where((at >= start) & (at < start + length))
+                .groupBy("user_id", "product", "start").agg(F.sum("amount").alias("sum_amount"))
+                .select("user_id", "product", F.timestamp_micros("start").alias("w_start"), F.timestamp_micros(start + length).alias("w_end"), "sum_amount"))
+    assert sorted(map(str, totals.collect())) == sorted(map(str, expected.collect()))
+    totals.explain()
+    assert capsys.readouterr().out.partition("Initial Plan")[0].count("Exchange hashpartitioning") == shuffles
+
+
 def test_sessions_merge_across_buckets(spark):
     from eddy.operators.orders import session_totals
 
